@@ -129,3 +129,53 @@ def chart_points(sub: DataFrame, limits: DataFrame, keys: Sequence[str]) -> Data
         .withColumn("x", r4(F.col("X")))
         .withColumn("s", r4(F.col("S")))
     )
+
+
+def xbar_until_stable(sub: DataFrame, keys: Sequence[str], a3: float) -> DataFrame:
+    """X-bar limits revised until no kept subgroup falls outside them.
+
+    Each round keeps the subgroups strictly inside the current limits (among
+    those kept so far) and, if any were dropped, forms the limits again from
+    them.  The kept set after a round is the intersection of all intervals
+    used so far, so per series only that interval, the kept count and the
+    limits are carried from round to round; the subgroup table itself is
+    checkpointed once and re-read.  Each round is one distributed pass over
+    the subgroups of the series still changing; the small per-series state is
+    checkpointed so the plan does not grow with the number of rounds.
+    Columns: keys, rounds, kept, ucl, cl, lcl.
+    """
+    keys = list(keys)
+    base = sub.select(*keys, "X", "S").checkpoint(eager=True)
+    trial = xbar_trial_limits(base, keys, a3)
+    state = trial.select(
+        *keys, F.lit(0).alias("rounds"), F.col("subgroups").alias("kept"), "ucl", "cl", "lcl",
+        F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"),
+        F.col("ucl").isNull().alias("done"),
+    ).checkpoint(eager=True)
+    while state.where(~F.col("done")).limit(1).count() > 0:
+        active = state.where(~F.col("done")).select(
+            *keys, F.greatest("lo", "lcl").alias("nlo"), F.least("hi", "ucl").alias("nhi"))
+        inside = (F.col("X") > F.col("nlo")) & (F.col("X") < F.col("nhi"))
+        step = (base.join(active, keys)
+                .groupBy(*keys, "nlo", "nhi")
+                .agg(F.count(F.when(inside, True)).alias("nkept"),
+                     r4(F.avg(F.when(inside, F.col("X")))).alias("ncl"),
+                     r4(F.avg(F.when(inside, F.col("S")))).alias("nsbar")))
+        s = state.join(step, keys, "left")
+        changed = F.col("nkept").isNotNull() & (F.col("nkept") != F.col("kept"))
+        ncl = F.col("ncl")
+        nucl = r4(ncl + F.lit(a3) * F.col("nsbar"))
+        nlcl = r4(ncl - F.lit(a3) * F.col("nsbar"))
+        state = s.select(
+            *keys,
+            F.when(changed, F.col("rounds") + 1).otherwise(F.col("rounds")).alias("rounds"),
+            F.when(changed, F.col("nkept")).otherwise(F.col("kept")).alias("kept"),
+            F.when(changed, nucl).otherwise(F.col("ucl")).alias("ucl"),
+            F.when(changed, ncl).otherwise(F.col("cl")).alias("cl"),
+            F.when(changed, nlcl).otherwise(F.col("lcl")).alias("lcl"),
+            F.when(changed, F.col("nlo")).otherwise(F.col("lo")).alias("lo"),
+            F.when(changed, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
+            (F.col("done") | ~changed | nucl.isNull() | nlcl.isNull()).alias("done"),
+        ).checkpoint(eager=True)
+    return state.select(*keys, F.col("rounds").cast("int").alias("rounds"),
+                        F.col("kept").cast("long").alias("kept"), "ucl", "cl", "lcl")

@@ -244,3 +244,32 @@ def chart_plot_rows(spark: SparkSession, data_dir: str, as_of=None,
     """The chart plot table for one run."""
     log = read_table(spark, data_dir, "page_loads")
     return plot_rows(log, resolve_as_of(log, as_of), months)
+
+
+def hotelling_t2(spark: SparkSession, data_dir: str, limit: float = 11.8290) -> DataFrame:
+    """Bivariate T-squared screening of loading and rendering time per screen."""
+    from latchart.operators.multivariate import hotelling
+
+    clean = clean_log(read_table(spark, data_dir, "page_loads"))
+    return hotelling(clean, KEYS, "loading_time", "rendering_time", limit, MIN_ROWS) \
+        .select(*KEYS, "rows", "signals", "max_t2")
+
+
+def mewma_signals(spark: SparkSession, data_dir: str, lam: float = 0.1,
+                  h: float = 8.6336) -> DataFrame:
+    """Multivariate EWMA of loading and rendering time per screen, in access order."""
+    from latchart.operators.multivariate import mewma
+
+    clean = clean_log(read_table(spark, data_dir, "page_loads"))
+    res = mewma(clean, KEYS, "loading_time", "rendering_time",
+                ["access_time", "loading_time", "rendering_time"], lam, h,
+                min_rows=MIN_ROWS)
+    return res.select(*KEYS, "rows", "signals", "first_signal_at", "max_t2")
+
+
+def xbar_limits_until_stable(spark: SparkSession, data_dir: str, as_of=None,
+                             months: int = MONTHS) -> DataFrame:
+    """X-bar limits per screen revised repeatedly until no subgroup falls outside."""
+    log = read_table(spark, data_dir, "page_loads")
+    sub = log_subgroups(log, resolve_as_of(log, as_of), months)
+    return charts.xbar_until_stable(sub, KEYS, factors.A3_LOG)
