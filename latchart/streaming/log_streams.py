@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from latchart.functions.rounding import r4
 from latchart.operators.cleaning import clean_log
 from latchart.operators.registry import MATCH_KEYS, anti_join_new_keys
-from latchart.schema import KEYS, LOG_COLUMNS, PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA
+from latchart.schema import KEYS, LOG_COLUMNS, PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA, TIME_MEASURES
 from latchart.sinks.files import merge_into_store
 
 
@@ -183,13 +183,21 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
     event-time timeout once the watermark on received_at passes the horizon,
     so it stays bounded by the accesses of the last two days.
     """
-    rows = (stream.withColumn("_recv", F.col("received_at").cast("timestamp"))
+    # NaN would come back from pandas as NULL, so it travels as a flag and is restored.
+    flags = {f"_nan_{m}": F.isnan(m) for m in TIME_MEASURES}
+    rows = (stream.withColumns(flags)
+            .withColumn("_recv", F.col("received_at").cast("timestamp"))
             .withColumn("_recv_us", _micros("received_at"))
             .withColumn("_recv_ms", F.unix_millis(F.col("_recv")))
             .withWatermark("_recv", "0 seconds"))
+    out_schema = T.StructType(PAGE_LOAD_SCHEMA.fields
+                              + [T.StructField(f, T.BooleanType()) for f in flags])
     kept = rows.groupBy(*LOG_COLUMNS).applyInPandasWithState(
-        _dedup_function(horizon_hours * 3600), PAGE_LOAD_SCHEMA, DEDUP_STATE, "append",
+        _dedup_function(horizon_hours * 3600), out_schema, DEDUP_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
+    kept = kept.select(*[
+        F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c)
+        if c in TIME_MEASURES else F.col(c) for c in PAGE_LOAD_COLUMNS])
     writer = (kept.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(writer, available_now, interval)
