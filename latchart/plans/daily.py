@@ -64,11 +64,8 @@ def run_daily_job(spark: SparkSession, day, export_paths: str | Sequence[str],
     todays = archive.where(F.col("log_date") == F.lit(d))
     counts["registry"] = register_new_screens(todays, registry_path).count()
 
-    history = slice_until(archive, d)
-    write_partitions(loading_stats(history, d, months), stats_path, "aggr_dt")
-    counts["stats"] = _rows_in_partition(spark, stats_path, "aggr_dt", d)
-    write_partitions(limits_rows(history, d, months), limits_path, "aggr_dt")
-    counts["limits"] = _rows_in_partition(spark, limits_path, "aggr_dt", d)
+    counts["stats"] = store_screen_stats(archive, d, stats_path, months)
+    counts["limits"] = store_control_limits(archive, d, limits_path, months)
     return _summary(spark, counts)
 
 
@@ -115,3 +112,17 @@ def merge_limits(log: DataFrame, as_of_dates: Sequence, store_path: str,
     for d in as_of_dates:
         merge_into_store(limits_rows(log, d, months), store_path, keys)
     return log.sparkSession.read.parquet(store_path).select(*LIMITS_COLUMNS)
+
+
+def store_screen_stats(log: DataFrame, as_of, stats_path: str, months: int = 3) -> int:
+    """Statistics of run date `as_of` written to the statistics table; returns its rows."""
+    d = to_date(as_of)
+    write_partitions(loading_stats(slice_until(log, d), d, months), stats_path, "aggr_dt")
+    return _rows_in_partition(log.sparkSession, stats_path, "aggr_dt", d)
+
+
+def store_control_limits(log: DataFrame, as_of, limits_path: str, months: int = 3) -> int:
+    """Trial and revised limits of run date `as_of` written to the limits table; returns its rows."""
+    d = to_date(as_of)
+    write_partitions(limits_rows(slice_until(log, d), d, months), limits_path, "aggr_dt")
+    return _rows_in_partition(log.sparkSession, limits_path, "aggr_dt", d)
