@@ -27,7 +27,22 @@ def pair_moments(df: DataFrame, keys: Sequence[str], x: str, y: str,
                  F.var_samp(x).alias("vx"), F.var_samp(y).alias("vy"),
                  F.covar_samp(x, y).alias("cxy"))
             .where(F.col("rows") >= min_rows)
-            .withColumn("det", F.col("vx") * F.col("vy") - F.col("cxy") * F.col("cxy")))
+            .withColumn("det", F.col("vx") * F.col("vy") - F.col("cxy") * F.col("cxy"))
+            .withColumn("singular", singular_condition()))
+
+
+def singular_condition() -> Column:
+    """The covariance has zero determinant, judged at floating-point resolution.
+
+    A variance negligible against the squared mean (a constant measure) or a
+    correlation of +/-1 up to rounding makes the matrix singular; summation
+    order alone can otherwise turn an exact zero into noise of either sign.
+    """
+    tiny = F.lit(1e-20)
+    flat_x = F.col("vx") <= tiny * F.greatest(F.col("mx") * F.col("mx"), F.lit(1e-300))
+    flat_y = F.col("vy") <= tiny * F.greatest(F.col("my") * F.col("my"), F.lit(1e-300))
+    collinear = F.col("det") <= F.lit(1e-12) * F.col("vx") * F.col("vy")
+    return flat_x | flat_y | collinear
 
 
 def _quadratic(dx: Column, dy: Column, scale: float = 1.0) -> Column:
@@ -40,13 +55,13 @@ def hotelling(df: DataFrame, keys: Sequence[str], x: str, y: str, limit: float,
               min_rows: int = 100) -> DataFrame:
     """Per series: rows, rows with T2 above `limit`, and the largest T2 (rounded).
 
-    A singular covariance (zero determinant) gives NULL signals and max_t2.
+    A singular covariance (see `singular_condition`) gives NULL signals and max_t2.
     """
     mom = pair_moments(df, keys, x, y, min_rows)
     j = df.select(*keys, x, y).join(mom, list(keys))
     t2 = _quadratic(F.col(x) - F.col("mx"), F.col(y) - F.col("my"))
-    j = j.withColumn("t2", F.when(F.col("det") != 0, t2))
-    singular = F.max(F.col("det")) == 0
+    j = j.withColumn("t2", F.when(~F.col("singular"), t2))
+    singular = F.max(F.col("singular").cast("int")) == 1
     return j.groupBy(*keys).agg(
         F.max("rows").alias("rows"),
         F.when(~singular, F.count(F.when(F.col("t2") > limit, True))).alias("signals"),
@@ -138,8 +153,8 @@ def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[st
          .withColumn("zy", F.col("zy") + decay * F.col("cy"))
          .join(mom, keys))
     t2 = _quadratic(F.col("zx"), F.col("zy"), scale=lam / (2.0 - lam))
-    z = z.withColumn("t2", F.when(F.col("det") != 0, t2))
-    singular = F.max(F.col("det")) == 0
+    z = z.withColumn("t2", F.when(~F.col("singular"), t2))
+    singular = F.max(F.col("singular").cast("int")) == 1
     signal = F.col("t2") > h
     return z.groupBy(*keys).agg(
         F.max("rows").alias("rows"),
