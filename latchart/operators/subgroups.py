@@ -51,13 +51,18 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return numbered
 
 
-def hour_bucket(time_col: str = "access_time") -> Column:
-    """Hours since 1970 of `time_col`, read as wall-clock time without any time zone.
+def hour_bucket(time_col: str = "access_time", minutes: int = 60) -> Column:
+    """Slices of `minutes` minutes (dividing a day) since 1970, read as wall-clock time.
 
-    The bucket never decreases along time order.
+    The bucket never decreases along time order.  One hour suits most logs; a
+    screen with tens of millions of rows an hour wants shorter slices.
     """
+    if minutes < 1 or 1440 % minutes:
+        raise ValueError("minutes must divide a day")
     c = F.col(time_col)
-    return F.unix_date(F.to_date(c)).cast("long") * 24 + F.hour(c)
+    minute_of_day = F.hour(c) * 60 + F.minute(c)
+    return (F.unix_date(F.to_date(c)).cast("long") * (1440 // minutes)
+            + F.floor(minute_of_day / minutes))
 
 
 def assign_subgroups(numbered: DataFrame, n: int, rn: str = "rn",
@@ -106,3 +111,24 @@ def series_subgroups(clean: DataFrame, keys: Sequence[str], measure: str, n: int
     grouped = assign_subgroups(numbered.where(F.col("series_rows") >= min_rows), n)
     return subgroup_stats(grouped, keys, measure, time_col,
                           extra=[F.max("series_rows").alias("series_rows")])
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str,
+                   bucket: Column, out: str = "previous") -> DataFrame:
+    """The value of `col` on the row before, per key in `order` order (NULL on the first row).
+
+    `lag` runs inside (key, bucket) slices; the first row of a slice takes the
+    last value of the key's previous non-empty slice from a small table with
+    one row per key and slice, so no task ever holds a whole series.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    local = b.withColumn(out, F.lag(col).over(w)).withColumn("_pos", F.row_number().over(w))
+    last = (local.groupBy(*keys, "_bucket")
+            .agg(F.max_by(F.col(col), F.col("_pos")).alias("_last")))
+    before = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = last.withColumn("_carry", F.lag("_last").over(before)).drop("_last")
+    return (local.join(carried, [*keys, "_bucket"])
+            .withColumn(out, F.when(F.col("_pos") == 1, F.col("_carry")).otherwise(F.col(out)))
+            .drop("_bucket", "_pos", "_carry"))

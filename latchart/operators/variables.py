@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from latchart.functions import factors
 from latchart.functions.rounding import r4
-from latchart.operators.subgroups import hour_bucket, number_rows
+from latchart.operators.subgroups import hour_bucket, previous_value
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
@@ -99,16 +99,15 @@ def wide_limits(samples: DataFrame, cols=("x1", "x2", "x3", "x4", "x5"),
 def individuals_limits(readings: DataFrame) -> DataFrame:
     """Individuals and moving-range limits per line, readings in (taken_at, reading_id) order.
 
-    The moving range pairs reading i with reading i - 1 through an equi-join
-    on bucketed row numbers, so a busy line is spread over many tasks.
+    The moving range takes the previous reading from a lag inside (line, hour)
+    slices, carried across slice edges by a one-row-per-slice table, so a busy
+    line is spread over many tasks and the readings are shuffled once.
     """
     clean = clean_readings(readings).select("line_id", "taken_at", "reading_id", "value")
-    numbered = number_rows(clean, ["line_id"], ["taken_at", "reading_id"],
-                           bucket=hour_bucket("taken_at"), total=None)
-    prev = numbered.select("line_id", (F.col("rn") + 1).alias("rn"),
-                           F.col("value").alias("_prev"))
-    mr = (numbered.join(prev, ["line_id", "rn"])
-          .select("line_id", F.abs(F.col("value") - F.col("_prev")).alias("mr")))
+    prev = previous_value(clean, ["line_id"], ["taken_at", "reading_id"], "value",
+                          hour_bucket("taken_at"), out="_prev")
+    mr = prev.where(F.col("_prev").isNotNull()).select(
+        "line_id", F.abs(F.col("value") - F.col("_prev")).alias("mr"))
     level = clean.groupBy("line_id").agg(F.count(F.lit(1)).alias("readings"),
                                          r4(F.avg("value")).alias("cl"))
     ranges = mr.groupBy("line_id").agg(r4(F.avg("mr")).alias("mr_cl"))

@@ -48,17 +48,19 @@ def duplicate_rows_report(log: DataFrame) -> DataFrame:
     """Per access day: rows, distinct rows, distinct accesses, exact copies, re-deliveries.
 
     Distinctness treats NULL as equal to NULL and NaN as equal to NaN (Spark
-    normalises NaN in grouping keys).  Each distinct count is a grouping on
-    the day plus the row's columns, so no single group holds a whole day.
+    normalises NaN in grouping keys).  The log is shuffled once, by day and
+    the eleven access fields; both distinct counts then group within those
+    partitions, and only per-day counts move again.
     """
     day = F.to_date("access_time").alias("day")
-    rows = log.groupBy(day).agg(F.count(F.lit(1)).alias("rows"))
-    full = (log.groupBy(day, *PAGE_LOAD_COLUMNS).agg(F.lit(1).alias("_x"))
-            .groupBy("day").agg(F.count(F.lit(1)).alias("distinct_rows")))
-    access = (log.groupBy(day, *LOG_COLUMNS).agg(F.lit(1).alias("_x"))
-              .groupBy("day").agg(F.count(F.lit(1)).alias("distinct_accesses")))
-    joined = rows.join(full, "day").join(access, "day")
-    return joined.select(
+    dated = log.select(day, *PAGE_LOAD_COLUMNS).repartition("day", *LOG_COLUMNS)
+    per_row = dated.groupBy("day", *PAGE_LOAD_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_access = per_row.groupBy("day", *LOG_COLUMNS).agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    counts = per_access.groupBy("day").agg(
+        F.sum("_n").alias("rows"), F.sum("_rows").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_accesses"))
+    return counts.select(
         "day", "rows", "distinct_rows", "distinct_accesses",
         (F.col("rows") - F.col("distinct_rows")).alias("exact_copies"),
         (F.col("distinct_rows") - F.col("distinct_accesses")).alias("redeliveries"))
