@@ -15,7 +15,7 @@ from latchart.functions.rounding import r4
 from latchart.operators.cleaning import clean_log
 from latchart.operators.registry import MATCH_KEYS, anti_join_new_keys
 from latchart.schema import KEYS, LOG_COLUMNS, PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA, TIME_MEASURES
-from latchart.sinks.files import merge_into_store
+from latchart.sinks.files import merge_into_store, write_partitions
 
 
 def log_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
@@ -130,79 +130,61 @@ def _from_micros(col: str):
     return F.expr(f"timestampadd(MICROSECOND, {col}, {EPOCH_NTZ})")
 
 
-DEDUP_STATE = T.StructType([T.StructField("kept_us", T.LongType()),
-                            T.StructField("kept_ms", T.LongType())])
+def kept_arrivals(arrivals, horizon_hours: int):
+    """From sorted arrival times, those kept: the first, then each one more than the horizon after the last kept."""
+    horizon = F.expr(f"INTERVAL {horizon_hours} HOURS")
+    init = F.struct(F.lit(None).cast("timestamp_ntz").alias("last"),
+                    F.array().cast("array<timestamp_ntz>").alias("kept"))
 
+    def step(acc, t):
+        take = acc["last"].isNull() | (t > acc["last"] + horizon)
+        return F.when(take, F.struct(t.alias("last"),
+                                     F.array_append(acc["kept"], t).alias("kept"))).otherwise(acc)
 
-def _dedup_function(horizon_seconds: int):
-    horizon_us = horizon_seconds * 1_000_000
-    drop = ["_recv_us", "_recv_ms", "_recv"]
-
-    def run(key, batches: Iterator[pd.DataFrame], state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        recv_us = pdf["_recv_us"].to_numpy()
-        recv_ms = pdf["_recv_ms"].to_numpy()
-        kept_us, kept_ms = state.get if state.exists else (None, None)
-        if len(pdf) == 1 and kept_us is None:
-            keep = [True]
-            kept_us, kept_ms = int(recv_us[0]), int(recv_ms[0])
-        else:
-            order = recv_us.argsort(kind="stable")
-            pdf, recv_us, recv_ms = pdf.iloc[order], recv_us[order], recv_ms[order]
-            keep = []
-            for us, ms in zip(recv_us.tolist(), recv_ms.tolist()):
-                if kept_us is not None and us - kept_us <= horizon_us:
-                    keep.append(False)
-                else:
-                    keep.append(True)
-                    kept_us, kept_ms = us, ms
-        state.update((kept_us, kept_ms))
-        state.setTimeoutTimestamp(max(kept_ms + horizon_us // 1000 + 1,
-                                      state.getCurrentWatermarkMs() + 1))
-        if all(keep):
-            yield pdf.drop(columns=drop)
-        elif any(keep):
-            yield pdf[keep].drop(columns=drop)
-
-    return run
+    return F.aggregate(arrivals, init, step)["kept"]
 
 
 def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hours: int = 48,
-                 available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+                 max_lateness: str = "7 days", available_now: bool = False,
+                 interval: str = "1 minute") -> StreamingQuery:
     """Drop repeated deliveries of one access within `horizon_hours` of the kept one.
 
     Rows are the same access when all eleven log fields agree (NULL equal to
-    NULL, NaN to NaN, as Spark groups them).  Per access the state holds the
-    received_at of the last kept row; a row received within the horizon of it
-    is dropped, a later one is kept and becomes the reference.  Differences
-    are taken on the stored wall-clock values.  The state expires through an
-    event-time timeout once the watermark on received_at passes the horizon,
-    so it stays bounded by the accesses of the last two days.
+    NULL, NaN to NaN, as Spark groups them).  Spark's state store keeps, per
+    access, the arrival times seen so far (update mode); each batch folds the
+    sorted arrivals of the accesses it touched into the kept ones (the first,
+    then any arrival more than the horizon after the last kept) and writes
+    them to the batch's own partition of `out_path`, replacing it, so a
+    replayed batch rewrites the same files.  An access touched again later is
+    written again with all its kept rows; `deduplicated_table` keeps each row
+    once by a key over its content.  A watermark on access_time lets
+    Spark evict accesses older than `max_lateness` behind the newest access;
+    rows arriving later than that are dropped by the aggregation.
     """
-    # NaN would come back from pandas as NULL, so it travels as a flag and is restored.
-    flags = {f"_nan_{m}": F.isnan(m) for m in TIME_MEASURES}
-    rows = (stream.withColumns(flags)
-            .withColumn("_recv", F.col("received_at").cast("timestamp"))
-            .withColumn("_recv_us", _micros("received_at"))
-            .withColumn("_recv_ms", F.unix_millis(F.col("_recv")))
-            .withWatermark("_recv", "0 seconds"))
-    out_schema = T.StructType(PAGE_LOAD_SCHEMA.fields
-                              + [T.StructField(f, T.BooleanType()) for f in flags])
-    kept = rows.groupBy(*LOG_COLUMNS).applyInPandasWithState(
-        _dedup_function(horizon_hours * 3600), out_schema, DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    kept = kept.select(*[
-        F.when(F.col(f"_nan_{c}"), F.lit(float("nan"))).otherwise(F.col(c)).alias(c)
-        if c in TIME_MEASURES else F.col(c) for c in PAGE_LOAD_COLUMNS])
-    writer = (kept.writeStream.format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    keyed = (stream.withColumn("_access_ts", F.col("access_time").cast("timestamp"))
+             .withWatermark("_access_ts", max_lateness))
+    arrivals = keyed.groupBy("_access_ts", *LOG_COLUMNS).agg(
+        F.collect_list("received_at").alias("_arrivals"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.select(*LOG_COLUMNS, F.explode(
+            kept_arrivals(F.array_sort("_arrivals"), horizon_hours)).alias("received_at"))
+        keyed_rows = kept.withColumn(
+            "_row_key", F.sha2(F.to_json(F.struct(*PAGE_LOAD_COLUMNS)), 256)
+        ).withColumn("_batch", F.lit(batch_id))
+        write_partitions(keyed_rows, out_path, "_batch")
+
+    writer = (arrivals.writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
     return _start(writer, available_now, interval)
 
 
+def deduplicated_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """The kept rows of `dedup_stream`, each once, twelve log columns."""
+    return (spark.read.parquet(out_path).dropDuplicates(["_row_key"])
+            .select(*PAGE_LOAD_COLUMNS))
+
+
 MONITOR_STATE = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("pending_received", T.ArrayType(T.LongType())),

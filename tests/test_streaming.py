@@ -48,7 +48,8 @@ def test_archive_and_dedup_survive_a_restart(spark, tmp_dir):
     land(spark, second, src, "b2")
     start_all()
     assert spark.read.parquet(archive).count() == 7
-    kept = sorted((r.app_id, r.received_at) for r in spark.read.parquet(dedup).collect())
+    kept = sorted((r.app_id, r.received_at)
+                  for r in log_streams.deduplicated_table(spark, dedup).collect())
     # A: kept at minute 1, copies within 48 h dropped, minute 49 h kept again, 50 h dropped.
     # B: the NULL-browser row is another access; minute 60 h is 60 h after the kept one.
     assert kept == [
