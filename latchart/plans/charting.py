@@ -17,7 +17,7 @@ from latchart.functions import factors
 from latchart.functions.rounding import r4
 from latchart.operators import charts
 from latchart.operators.cleaning import clean_log, slice_day, slice_months, to_date
-from latchart.operators.subgroups import series_subgroups
+from latchart.operators.subgroups import hour_bucket, series_subgroups
 from latchart.plans.tables import read_table, resolve_as_of
 from latchart.schema import KEYS
 
@@ -42,10 +42,15 @@ LIMITS_COLUMNS = LIMITS_SCHEMA.fieldNames()
 
 
 def log_subgroups(log: DataFrame, as_of, months: int = MONTHS, measure: str = "loading_time",
-                  n: int = N, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Subgroups of every eligible screen series in the window ending at `as_of`."""
+                  n: int = N, min_rows: int = MIN_ROWS, slice_minutes: int = 60) -> DataFrame:
+    """Subgroups of every eligible screen series in the window ending at `as_of`.
+
+    Rows are numbered within (screen, `slice_minutes`) slices; shorter slices
+    bound the task size when one screen receives tens of millions of rows an hour.
+    """
     clean = clean_log(slice_months(log, as_of, months))
-    return series_subgroups(clean, KEYS, measure, n, min_rows)
+    return series_subgroups(clean, KEYS, measure, n, min_rows,
+                            bucket=hour_bucket("access_time", slice_minutes))
 
 
 def limits_rows(log: DataFrame, as_of, months: int = MONTHS, measure: str = "loading_time",

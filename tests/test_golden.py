@@ -125,3 +125,13 @@ def test_layouts(spark):
         conform_registry(df.drop("page_type"))
     kept = conform_limits(df.withColumn("qcc_tp", F.lit(None).cast("string")), AS_OF).first()
     assert kept.qcc_tp is None
+
+
+def test_slice_width_does_not_change_limits(spark):
+    from latchart.plans.charting import log_subgroups
+    from latchart.operators import charts
+
+    df = frame(spark, log_rows(GOLDEN * 3))
+    a = charts.xbar_trial_limits(log_subgroups(df, AS_OF, 3, slice_minutes=60), ["chain_id"], 1.427)
+    b = charts.xbar_trial_limits(log_subgroups(df, AS_OF, 3, slice_minutes=5), ["chain_id"], 1.427)
+    assert sorted(a.collect()) == sorted(b.collect())
