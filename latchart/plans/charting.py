@@ -124,21 +124,21 @@ def xbar_limits_per_measure(spark: SparkSession, data_dir: str, as_of=None,
                             months: int = MONTHS) -> DataFrame:
     """Trial and revised X-bar limits per screen for each of the three time measures.
 
-    Each measure orders its own series (time, then the measure), so each needs
-    its own subgroup table; the three plans share one scan of the window.
+    The three measures are stacked into one long frame keyed by (screen,
+    measure), so the window is scanned once and all series are numbered,
+    cut and charted in one plan; each series is ordered by time, then by its
+    own measure.
     """
     log = read_table(spark, data_dir, "page_loads")
     day = resolve_as_of(log, as_of)
-    parts = []
-    for measure in ("total_time", "loading_time", "rendering_time"):
-        sub = log_subgroups(log, day, months, measure)
-        stacked = charts.stack_phases(charts.xbar_phases(sub, KEYS, factors.A3_LOG), KEYS)
-        parts.append(stacked.select(*KEYS, F.lit(measure).alias("measure"),
-                                    "qcc_tp", "ucl", "cl", "lcl"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    clean = clean_log(slice_months(log, day, months))
+    measures = ("total_time", "loading_time", "rendering_time")
+    stacked = clean.select(*KEYS, "access_time", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])))
+    keys = [*KEYS, "measure"]
+    sub = series_subgroups(stacked, keys, "value", N, MIN_ROWS)
+    stacked_limits = charts.stack_phases(charts.xbar_phases(sub, keys, factors.A3_LOG), keys)
+    return stacked_limits.select(*KEYS, "measure", "qcc_tp", "ucl", "cl", "lcl")
 
 
 def screen_health_report(spark: SparkSession, data_dir: str, as_of=None,
