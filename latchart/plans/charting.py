@@ -19,6 +19,7 @@ from latchart.operators import charts
 from latchart.operators.cleaning import clean_log, slice_day, slice_months, to_date
 from latchart.operators.subgroups import hour_bucket, series_subgroups
 from latchart.plans.tables import read_table, resolve_as_of
+from latchart.session import materialize
 from latchart.schema import KEYS
 
 N = factors.LOG_SUBGROUP_SIZE
@@ -57,7 +58,7 @@ def limits_rows(log: DataFrame, as_of, months: int = MONTHS, measure: str = "loa
                 n: int = N, min_rows: int = MIN_ROWS, a3: float | None = None) -> DataFrame:
     """The limits table for one run: trial ('D') and once-revised ('M') rows per screen."""
     a3 = factors.XBAR_S[n]["A3"] if a3 is None else a3
-    sub = log_subgroups(log, as_of, months, measure, n, min_rows)
+    sub = materialize(log_subgroups(log, as_of, months, measure, n, min_rows))
     stacked = charts.stack_phases(charts.xbar_phases(sub, KEYS, a3), KEYS)
     return stacked.select(
         F.lit(to_date(as_of)).alias("aggr_dt"), *KEYS, "qcc_tp",
@@ -75,7 +76,7 @@ def xbar_chart_points(spark: SparkSession, data_dir: str, as_of=None,
                       months: int = MONTHS) -> DataFrame:
     """Every subgroup of every charted screen with its trial limits and out-of-control flag."""
     log = read_table(spark, data_dir, "page_loads")
-    sub = log_subgroups(log, resolve_as_of(log, as_of), months)
+    sub = materialize(log_subgroups(log, resolve_as_of(log, as_of), months))
     trial = charts.xbar_trial_limits(sub, KEYS, factors.A3_LOG).select(*KEYS, "lcl", "cl", "ucl")
     pts = charts.chart_points(sub, trial, KEYS)
     return pts.select(*KEYS, "group_idx", "n_rows", "first_access", "last_access",
@@ -136,7 +137,7 @@ def xbar_limits_per_measure(spark: SparkSession, data_dir: str, as_of=None,
     stacked = clean.select(*KEYS, "access_time", F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])))
     keys = [*KEYS, "measure"]
-    sub = series_subgroups(stacked, keys, "value", N, MIN_ROWS)
+    sub = materialize(series_subgroups(stacked, keys, "value", N, MIN_ROWS))
     stacked_limits = charts.stack_phases(charts.xbar_phases(sub, keys, factors.A3_LOG), keys)
     return stacked_limits.select(*KEYS, "measure", "qcc_tp", "ucl", "cl", "lcl")
 
@@ -147,7 +148,7 @@ def screen_health_report(spark: SparkSession, data_dir: str, as_of=None,
     log = read_table(spark, data_dir, "page_loads")
     day = resolve_as_of(log, as_of)
     clean = clean_log(slice_months(log, day, months))
-    sub = series_subgroups(clean, KEYS, "loading_time", N, MIN_ROWS)
+    sub = materialize(series_subgroups(clean, KEYS, "loading_time", N, MIN_ROWS))
     wide = charts.xbar_phases(sub, KEYS, factors.A3_LOG)
     level = sub.groupBy(*KEYS).agg(F.sum("sum_x").alias("_sum"), F.sum("n_rows").alias("cnt"))
     return (
@@ -182,7 +183,7 @@ def monitor_day(log: DataFrame, day, months: int = MONTHS, n: int = N) -> DataFr
     """Subgroups of one day judged against revised limits learned before that day."""
     d = to_date(day)
     history_end = d - dt.timedelta(days=1)
-    sub = log_subgroups(log, history_end, months, n=n)
+    sub = materialize(log_subgroups(log, history_end, months, n=n))
     wide = charts.xbar_phases(sub, KEYS, factors.XBAR_S[n]["A3"])
     limits = (wide.where(F.col("rev_cl").isNotNull() & F.col("rev_ucl").isNotNull()
                          & F.col("rev_lcl").isNotNull())
@@ -209,7 +210,7 @@ def plot_rows(log: DataFrame, as_of, months: int = MONTHS, chunk: int = 4096) ->
     subgroups; a screen's row then only concatenates its chunks in order.
     """
     day = to_date(as_of)
-    sub = log_subgroups(log, day, months)
+    sub = materialize(log_subgroups(log, day, months))
     wide = charts.xbar_phases(sub, KEYS, factors.A3_LOG)
     phases = charts.stack_phases(wide, KEYS)
     pts = sub.select(*KEYS, "group_idx", "X").join(phases, KEYS)

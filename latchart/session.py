@@ -22,3 +22,22 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """`df` computed once for several consumers in one plan.
+
+    Adaptive execution does not always reuse an identical exchange, so a table
+    read by two branches (such as the subgroup table feeding both the trial
+    limits and the revision) could be computed twice.  When the session names
+    a shared checkpoint folder the table is checkpointed there, which also cuts
+    its lineage; otherwise it is returned unchanged and may be recomputed.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        return df
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -13,6 +13,9 @@ def plan_text(df) -> str:
 
 
 def test_limits_plan_is_keyed_and_jvm_only(spark, sf001):
+    log = read_table(spark, sf001, "page_loads")
+    text = plan_text(charting.log_subgroups(log, "2026-09-30", 3))
+    assert "SinglePartition" not in text
     text = plan_text(charting.screen_xbar_limits(spark, sf001, as_of="2026-09-30"))
     assert "SinglePartition" not in text
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
@@ -34,7 +37,7 @@ def test_statistics_is_one_aggregation_without_python(spark, sf001):
 
 
 def test_series_numbering_does_not_window_whole_series_over_raw_rows(spark, sf001):
-    df = charting.xbar_chart_points(spark, sf001, as_of="2026-09-30")
+    df = charting.log_subgroups(read_table(spark, sf001, "page_loads"), "2026-09-30", 3)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     # The row-number window is partitioned by the screen and the hour bucket.
     assert "_bucket" in text
