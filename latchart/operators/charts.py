@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchart.functions.rounding import r4
+from latchart.session import checkpointed
 
 
 def _inside(lcl: str, ucl: str) -> Column:
@@ -145,13 +146,14 @@ def xbar_until_stable(sub: DataFrame, keys: Sequence[str], a3: float) -> DataFra
     Columns: keys, rounds, kept, ucl, cl, lcl.
     """
     keys = list(keys)
-    base = sub.select(*keys, "X", "S").checkpoint(eager=True)
+    base = checkpointed(sub.select(*keys, "X", "S"))
     trial = xbar_trial_limits(base, keys, a3)
     state = trial.select(
         *keys, F.lit(0).alias("rounds"), F.col("subgroups").alias("kept"), "ucl", "cl", "lcl",
         F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"),
         F.col("ucl").isNull().alias("done"),
-    ).checkpoint(eager=True)
+    )
+    state = checkpointed(state)
     while state.where(~F.col("done")).limit(1).count() > 0:
         active = state.where(~F.col("done")).select(
             *keys, F.greatest("lo", "lcl").alias("nlo"), F.least("hi", "ucl").alias("nhi"))
@@ -176,6 +178,7 @@ def xbar_until_stable(sub: DataFrame, keys: Sequence[str], a3: float) -> DataFra
             F.when(changed, F.col("nlo")).otherwise(F.col("lo")).alias("lo"),
             F.when(changed, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
             (F.col("done") | ~changed | nucl.isNull() | nlcl.isNull()).alias("done"),
-        ).checkpoint(eager=True)
+        )
+        state = checkpointed(state)
     return state.select(*keys, F.col("rounds").cast("int").alias("rounds"),
                         F.col("kept").cast("long").alias("kept"), "ucl", "cl", "lcl")

@@ -12,6 +12,7 @@ from latchart.operators.contracts import conform_registry
 from latchart.operators.registry import MATCH_KEYS, anti_join_new_keys, key_conflicts, renamed_screens
 from latchart.plans.tables import read_table
 from latchart.schema import KEYS
+from latchart.session import checkpointed
 
 
 def new_screens(log: DataFrame, registry: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def register_new_screens(log: DataFrame, registry_path: str) -> DataFrame:
     """
     spark = log.sparkSession
     registry = spark.read.parquet(registry_path)
-    fresh = new_screens(log, registry).select(*registry.columns).checkpoint(eager=True)
+    fresh = checkpointed(new_screens(log, registry).select(*registry.columns))
     fresh.write.mode("append").parquet(registry_path)
     return conform_registry(fresh)
 

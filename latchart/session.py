@@ -41,3 +41,16 @@ def materialize(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+
+
+def checkpointed(df):
+    """`df` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    Used where rows must be fixed before a write changes what they were read
+    from; raises with a clear message when no shared folder is configured.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

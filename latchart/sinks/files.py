@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from latchart.session import checkpointed
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -37,7 +38,7 @@ def merge_into_store(rows: DataFrame, path: str, keys: Sequence[str],
     cannot overwrite files it is still reading.  Key columns must not be NULL.
     """
     spark = rows.sparkSession
-    staged = rows.checkpoint(eager=True)
+    staged = checkpointed(rows)
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(fs_path):
@@ -47,5 +48,5 @@ def merge_into_store(rows: DataFrame, path: str, keys: Sequence[str],
     touched = staged.select(partition_col).distinct()
     kept = (stored.join(touched, partition_col, "left_semi")
             .join(staged.select(*keys), list(keys), "left_anti"))
-    merged = kept.select(*staged.columns).unionByName(staged).checkpoint(eager=True)
+    merged = checkpointed(kept.select(*staged.columns).unionByName(staged))
     write_partitions(merged, path, partition_col)
