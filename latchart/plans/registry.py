@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latchart.functions.text import flag_contains
 from latchart.functions.timetext import parse_compact_minutes
 from latchart.operators.cleaning import clean_log
-from latchart.operators.contracts import conform_registry
+from latchart.operators.layouts import conform_registry
 from latchart.operators.registry import MATCH_KEYS, anti_join_new_keys, key_conflicts, renamed_screens
 from latchart.plans.tables import read_table
 from latchart.schema import KEYS

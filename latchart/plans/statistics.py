@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latchart.functions.rounding import r4
 from latchart.operators import stats
 from latchart.operators.cleaning import clean_log, slice_months, to_date
-from latchart.operators.contracts import conform_stats
+from latchart.operators.layouts import conform_stats
 from latchart.plans.tables import read_table, resolve_as_of
 from latchart.schema import KEYS, TIME_MEASURES
 

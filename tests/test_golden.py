@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from latchart.operators.contracts import conform_limits, conform_registry, conform_stats
+from latchart.operators.layouts import conform_limits, conform_registry, conform_stats
 from latchart.plans.charting import limits_rows
 from latchart.plans.registry import new_screens
 from latchart.plans.statistics import loading_stats
