@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latchart.functions.rounding import r4
-from latchart.session import checkpointed
+from latchart.session import materialize
 
 
 def _inside(lcl: str, ucl: str) -> Column:
@@ -142,18 +142,19 @@ def xbar_until_stable(sub: DataFrame, keys: Sequence[str], a3: float) -> DataFra
     limits are carried from round to round; the subgroup table itself is
     checkpointed once and re-read.  Each round is one distributed pass over
     the subgroups of the series still changing; the small per-series state is
-    checkpointed so the plan does not grow with the number of rounds.
+    checkpointed so the plan does not grow with the number of rounds.  Without
+    a shared checkpoint folder the same plan runs on lineage alone.
     Columns: keys, rounds, kept, ucl, cl, lcl.
     """
     keys = list(keys)
-    base = checkpointed(sub.select(*keys, "X", "S"))
+    base = materialize(sub.select(*keys, "X", "S"))
     trial = xbar_trial_limits(base, keys, a3)
     state = trial.select(
         *keys, F.lit(0).alias("rounds"), F.col("subgroups").alias("kept"), "ucl", "cl", "lcl",
         F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"),
         F.col("ucl").isNull().alias("done"),
     )
-    state = checkpointed(state)
+    state = materialize(state)
     while state.where(~F.col("done")).limit(1).count() > 0:
         active = state.where(~F.col("done")).select(
             *keys, F.greatest("lo", "lcl").alias("nlo"), F.least("hi", "ucl").alias("nhi"))
@@ -179,6 +180,6 @@ def xbar_until_stable(sub: DataFrame, keys: Sequence[str], a3: float) -> DataFra
             F.when(changed, F.col("nhi")).otherwise(F.col("hi")).alias("hi"),
             (F.col("done") | ~changed | nucl.isNull() | nlcl.isNull()).alias("done"),
         )
-        state = checkpointed(state)
+        state = materialize(state)
     return state.select(*keys, F.col("rounds").cast("int").alias("rounds"),
                         F.col("kept").cast("long").alias("kept"), "ucl", "cl", "lcl")
