@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from latchart.functions.rounding import r4
 from latchart.operators.subgroups import hour_bucket, number_rows
+from latchart.session import materialize
 
 
 def pair_moments(df: DataFrame, keys: Sequence[str], x: str, y: str,
@@ -71,22 +72,47 @@ def hotelling(df: DataFrame, keys: Sequence[str], x: str, y: str, limit: float,
 EWMA_CHUNK = 8192
 
 
+def _ewma_kernel():
+    # Built inside a function so that it travels with the tasks by value and
+    # executors do not need this package installed to run it.
+    def ewma_from_zero(d: np.ndarray, lam: float) -> np.ndarray:
+        """z_i = lam * d_i + (1 - lam) * z_(i-1) from z_(-1) = 0, vectorised in short blocks.
+
+        Inside a block z is a scaled cumulative sum; the block length keeps the
+        scale factors (1 - lam)^-k far from overflow, and each block starts from
+        the last value of the one before.
+        """
+        keep = 1.0 - lam
+        if keep <= 0.0:
+            return lam * d
+        # Largest factor keep^-(size-1) stays below 1e250.
+        size = int(min(64, 1 + 250 // -np.log10(keep))) if keep < 1.0 else 64
+        k = np.arange(size)
+        grow = keep ** -k.astype(float)
+        shrink = keep ** k.astype(float)
+        out = np.empty(len(d))
+        carry = 0.0
+        for s in range(0, len(d), size):
+            block = d[s:s + size]
+            m = len(block)
+            z = keep ** (k[:m] + 1.0) * carry + lam * shrink[:m] * np.cumsum(block * grow[:m])
+            out[s:s + m] = z
+            carry = z[-1]
+        return out
+
+    return ewma_from_zero
+
+
+ewma_from_zero = _ewma_kernel()
+
+
 def _local_ewma(lam: float):
     """Grouped-map function: EWMA from zero inside one chunk of consecutive rows."""
-    keep = 1.0 - lam
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("rn")
-        dx = pdf["dx"].to_numpy()
-        dy = pdf["dy"].to_numpy()
-        zx = np.empty(len(pdf))
-        zy = np.empty(len(pdf))
-        ax = ay = 0.0
-        for i in range(len(pdf)):
-            ax = lam * dx[i] + keep * ax
-            ay = lam * dy[i] + keep * ay
-            zx[i] = ax
-            zy[i] = ay
+        zx = ewma_from_zero(pdf["dx"].to_numpy(dtype=float), lam)
+        zy = ewma_from_zero(pdf["dy"].to_numpy(dtype=float), lam)
         return pdf.assign(zx=zx, zy=zy).drop(columns=["dx", "dy"])
 
     return run
@@ -126,7 +152,8 @@ def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[st
     with k the row's position in its chunk.
     """
     keys = list(keys)
-    mom = pair_moments(df, keys, x, y, min_rows)
+    # Both tables below feed several branches; each is computed once.
+    mom = materialize(pair_moments(df, keys, x, y, min_rows))
     numbered = number_rows(df.select(*keys, *order, x, y).join(mom.select(*keys), keys),
                            keys, order, bucket=hour_bucket(time_col), total=None)
     rows = (numbered.join(mom.select(*keys, "mx", "my"), keys)
@@ -138,7 +165,8 @@ def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[st
         T.StructField("chunk", T.LongType()), T.StructField("rn", T.LongType()),
         df.schema[time_col], T.StructField("zx", T.DoubleType()),
         T.StructField("zy", T.DoubleType())])
-    local = rows.groupBy(*keys, "chunk").applyInPandas(_local_ewma(lam), local_schema)
+    local = materialize(
+        rows.groupBy(*keys, "chunk").applyInPandas(_local_ewma(lam), local_schema))
     ends = local.groupBy(*keys, "chunk").agg(
         F.count(F.lit(1)).alias("n"), F.max_by("zx", "rn").alias("ex"),
         F.max_by("zy", "rn").alias("ey"))
