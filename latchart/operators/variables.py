@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latchart.functions import factors
 from latchart.functions.rounding import r4
 from latchart.operators.subgroups import hour_bucket, previous_value
+from latchart.session import materialize
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def labelled_limits(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     four rows and is broadcast.
     """
     spark = readings.sparkSession
-    sub = labelled_subgroups(clean_readings(readings))
+    sub = materialize(labelled_subgroups(clean_readings(readings)))
     sizes = nominal_sizes(sub).join(F.broadcast(xbar_s_factor_table(spark)), "n")
     per_line = sub.groupBy("line_id").agg(
         F.count(F.lit(1)).alias("subgroups"), r4(F.avg("X")).alias("xbar_cl"),
@@ -103,7 +104,8 @@ def individuals_limits(readings: DataFrame) -> DataFrame:
     slices, carried across slice edges by a one-row-per-slice table, so a busy
     line is spread over many tasks and the readings are shuffled once.
     """
-    clean = clean_readings(readings).select("line_id", "taken_at", "reading_id", "value")
+    clean = materialize(
+        clean_readings(readings).select("line_id", "taken_at", "reading_id", "value"))
     prev = previous_value(clean, ["line_id"], ["taken_at", "reading_id"], "value",
                           hour_bucket("taken_at"), out="_prev")
     mr = prev.where(F.col("_prev").isNotNull()).select(

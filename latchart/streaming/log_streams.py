@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import pandas as pd
@@ -202,6 +203,9 @@ MONITOR_OUT = T.StructType([
 
 def _monitor_function():
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState):
+        # PySpark's state serializer concatenates frames in a way pandas flags as
+        # changing in a future release; the result is unaffected.
+        warnings.filterwarnings("ignore", category=FutureWarning, module="pyspark")
         pdf = pd.concat(list(batches), ignore_index=True).sort_values(
             ["_recv_us", "_access_us", "loading_time"], kind="stable")
         n = int(pdf["subgroup_size"].iloc[0])
