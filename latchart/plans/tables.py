@@ -16,13 +16,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def latest_day(df: DataFrame, time_col: str = "access_time") -> dt.date:
     """The last day with a row; the default run date of a job over `df`.
 
-    Production runs pass the run date explicitly; this fallback costs one
-    aggregate over a single column.
+    Production runs pass the run date explicitly; this fallback is one
+    aggregate over a single column, a plain MAX that Parquet footer statistics
+    can answer when `spark.sql.parquet.aggregatePushdown` is enabled.
     """
-    value = df.agg(F.max(F.to_date(time_col))).first()[0]
+    value = df.agg(F.max(time_col)).first()[0]
     if value is None:
         raise ValueError("the log has no rows to take a run date from")
-    return value
+    return value.date() if isinstance(value, dt.datetime) else value
 
 
 def resolve_as_of(df: DataFrame, as_of, time_col: str = "access_time") -> dt.date:
