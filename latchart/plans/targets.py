@@ -81,3 +81,33 @@ def targets_vs_observed(spark: SparkSession, data_dir: str, as_of=None,
     log = read_table(spark, data_dir, "page_loads")
     return targets_against_log(read_table(spark, data_dir, "screen_targets"), log,
                                resolve_as_of(log, as_of), months)
+
+
+def limits_against_standards(targets: DataFrame, log: DataFrame, as_of, months: int = 3) -> DataFrame:
+    """Each charted screen's revised X-bar limits beside the limits its standard implies.
+
+    The standard in force on `as_of` (with a deviation) gives, at the chart's
+    subgroup size of five, std limits r4(target_mean -/+ 3 * target_sd / sqrt(5)).
+    `fits` is true when the revised limits lie inside them; screens are matched
+    on chain, screen id and type, whatever the page name.
+    """
+    from latchart.plans.charting import N, limits_rows
+
+    std = (standards_in_force(targets, as_of).where(F.col("target_sd").isNotNull())
+           .select(*MATCH_KEYS, "target_id", "target_mean", "target_sd"))
+    half = F.lit(3.0) * F.col("target_sd") / F.lit(math.sqrt(N))
+    revised = limits_rows(log, as_of, months).where(F.col("qcc_tp") == "M")
+    j = revised.join(std, MATCH_KEYS)
+    return j.select(
+        "chain_id", "app_id", "page_name", "page_type", "target_id",
+        F.col("lcl").alias("rev_lcl"), F.col("cl").alias("rev_cl"), F.col("ucl").alias("rev_ucl"),
+        r4(F.col("target_mean") - half).alias("std_lcl"), F.col("target_mean").alias("std_cl"),
+        r4(F.col("target_mean") + half).alias("std_ucl"),
+    ).withColumn("fits", (F.col("rev_lcl") >= F.col("std_lcl")) & (F.col("rev_ucl") <= F.col("std_ucl")))
+
+
+def limits_vs_standards(spark: SparkSession, data_dir: str, as_of=None, months: int = 3) -> DataFrame:
+    """Revised X-bar limits of each charted screen against its approved standard."""
+    log = read_table(spark, data_dir, "page_loads")
+    return limits_against_standards(read_table(spark, data_dir, "screen_targets"), log,
+                                    resolve_as_of(log, as_of), months)
