@@ -55,8 +55,9 @@ def run_daily_job(spark: SparkSession, day, export_paths: str | Sequence[str],
     if report is None or not report["valid"]:
         return _summary(spark, {})
 
-    batch = read_export_drop_malformed(spark, export_paths)
-    complete = clean_log(batch).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    # The export carries no receipt time per row; the file's landing time stands in.
+    batch = read_export_drop_malformed(spark, export_paths, with_time=True)
+    complete = clean_log(batch)
     archive_by_date(complete.select(*PAGE_LOAD_COLUMNS), archive_path)
     counts = {"archive": _rows_in_partition(spark, archive_path, "log_date", d)}
 
