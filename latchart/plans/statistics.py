@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latchart.functions.rounding import r4
 from latchart.operators import stats
 from latchart.operators.cleaning import clean_log, slice_months, to_date
-from latchart.operators.layouts import conform_stats
+from latchart.operators.layouts import Field, conform_stats, conform_table, stats_layout
 from latchart.plans.tables import read_table, resolve_as_of
 from latchart.schema import KEYS, TIME_MEASURES
 
@@ -35,6 +35,44 @@ def screen_loading_stats(spark: SparkSession, data_dir: str, as_of=None,
     return loading_stats(log, resolve_as_of(log, as_of), months)
 
 
+def measure_stats(log: DataFrame, as_of, months: int = MONTHS, accuracy: int = 10000,
+                  measures=TIME_MEASURES) -> DataFrame:
+    """Statistics table rows for each time measure, tagged by `measure`.
+
+    One grouped pass summarises every measure side by side, so each log row is
+    read and shuffled once (partial aggregation and the quantile sketches merge
+    on the map side); only the per-screen summary, a few rows per screen, is
+    then unpivoted into one row per screen and measure.
+    """
+    clean = clean_log(slice_months(log, as_of, months))
+    summary = clean.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("cnt"),
+        *[F.struct(
+            F.lit(m).alias("measure"),
+            r4(F.avg(m)).alias("mean_v"),
+            r4(F.stddev_samp(m)).alias("sd_v"),
+            r4(F.var_samp(m)).alias("var_v"),
+            F.min(m).alias("min_v"),
+            F.max(m).alias("max_v"),
+            F.percentile_approx(m, list(stats.QUARTILES), accuracy).alias("q"),
+        ).alias(f"_{m}") for m in measures])
+    rows = (summary
+            .select(*KEYS, "cnt", F.explode(F.array(*[f"_{m}" for m in measures])).alias("s"))
+            .select(*KEYS, "cnt", "s.measure", "s.mean_v", "s.sd_v", "s.var_v", "s.min_v",
+                    "s.max_v", F.col("s.q")[0].alias("q1_v"), F.col("s.q")[1].alias("medi_v"),
+                    F.col("s.q")[2].alias("q3_v")))
+    layout = stats_layout(to_date(as_of))
+    tagged = layout[:7] + [Field("measure", "string")] + layout[7:]
+    return conform_table(rows, tagged)
+
+
+def stats_per_measure(spark: SparkSession, data_dir: str, as_of=None,
+                      months: int = MONTHS) -> DataFrame:
+    """The statistics table for total, loading and rendering time, one row per screen and measure."""
+    log = read_table(spark, data_dir, "page_loads")
+    return measure_stats(log, resolve_as_of(log, as_of), months)
+
+
 def describe_log_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: counts, moments, extremes and quartiles of the three time measures."""
     log = read_table(spark, data_dir, "page_loads")
