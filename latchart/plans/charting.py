@@ -72,6 +72,41 @@ def screen_xbar_limits(spark: SparkSession, data_dir: str, as_of=None,
     return limits_rows(log, resolve_as_of(log, as_of), months)
 
 
+def chart_limit_rows(log: DataFrame, as_of, months: int = MONTHS, n: int = N,
+                     min_rows: int = MIN_ROWS) -> DataFrame:
+    """The limits table with every chart of a screen: X-bar trial and revised, S and R trial.
+
+    `use_tp` names the chart ('X', 'S', 'R') and `qcc_tp` the phase.  The
+    subgroup table is computed once; the S and R centre lines come from one
+    grouped pass over it and are spread into two rows per screen.
+    """
+    xs = factors.XBAR_S[n]
+    i = factors.RANGE_SIZES.index(n)
+    d3, d4 = float(factors.D3_RANGE[i]), float(factors.D4_RANGE[i])
+    sub = materialize(log_subgroups(log, as_of, months, "loading_time", n, min_rows))
+    x_rows = (charts.stack_phases(charts.xbar_phases(sub, KEYS, xs["A3"]), KEYS)
+              .withColumn("use_tp", F.lit("X")))
+    centre = sub.groupBy(*KEYS).agg(r4(F.avg("S")).alias("sbar"), r4(F.avg("R")).alias("rbar"))
+
+    def chart(code, cl, lo, hi):
+        return F.struct(F.lit("D").alias("qcc_tp"), F.lit(code).alias("use_tp"),
+                        r4(F.lit(hi) * F.col(cl)).alias("ucl"), F.col(cl).alias("cl"),
+                        r4(F.lit(lo) * F.col(cl)).alias("lcl"))
+
+    spread_rows = centre.select(*KEYS, F.inline(F.array(
+        chart("S", "sbar", xs["B3"], xs["B4"]), chart("R", "rbar", d3, d4))))
+    return x_rows.unionByName(spread_rows).select(
+        F.lit(to_date(as_of)).alias("aggr_dt"), *KEYS, "qcc_tp", "use_tp", "ucl", "cl", "lcl",
+        F.lit(n).cast("int").alias("group_size"))
+
+
+def chart_limits_table(spark: SparkSession, data_dir: str, as_of=None,
+                       months: int = MONTHS) -> DataFrame:
+    """Limits table rows for the X-bar, S and R charts of loading time per screen."""
+    log = read_table(spark, data_dir, "page_loads")
+    return chart_limit_rows(log, resolve_as_of(log, as_of), months)
+
+
 def xbar_chart_points(spark: SparkSession, data_dir: str, as_of=None,
                       months: int = MONTHS) -> DataFrame:
     """Every subgroup of every charted screen with its trial limits and out-of-control flag."""
