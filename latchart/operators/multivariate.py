@@ -70,6 +70,8 @@ def hotelling(df: DataFrame, keys: Sequence[str], x: str, y: str, limit: float,
 
 
 EWMA_CHUNK = 8192
+# Chunks per block of the two-level carry scan.
+CARRY_BLOCK = 4096
 
 
 def _ewma_kernel():
@@ -118,12 +120,15 @@ def _local_ewma(lam: float):
     return run
 
 
-def _carry_scan(lam: float):
-    """Grouped-map function: EWMA value entering each chunk of one series, in chunk order."""
+def _carry_scan(lam: float, order: str = "chunk", keep_inputs: bool = False):
+    """Grouped-map function: EWMA value entering each step of a group, in `order` order.
+
+    Each input row is one step of `n` rows whose EWMA from zero ends at (ex, ey).
+    """
     keep = 1.0 - lam
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("chunk")
+        pdf = pdf.sort_values(order)
         cx = np.empty(len(pdf))
         cy = np.empty(len(pdf))
         ax = ay = 0.0
@@ -132,14 +137,57 @@ def _carry_scan(lam: float):
             decay = keep ** int(n)
             ax = ex + decay * ax
             ay = ey + decay * ay
-        return pdf[[c for c in pdf.columns if c not in ("n", "ex", "ey")]].assign(cx=cx, cy=cy)
+        if not keep_inputs:
+            pdf = pdf[[c for c in pdf.columns if c not in ("n", "ex", "ey")]]
+        return pdf.assign(cx=cx, cy=cy)
 
     return run
 
 
+def chunk_carries(ends: DataFrame, keys: Sequence[str], lam: float, chunk: int,
+                  block: int = CARRY_BLOCK) -> DataFrame:
+    """EWMA value (cx, cy) entering each chunk of each series, from per-chunk end values.
+
+    `ends` holds keys, chunk, n (rows), ex, ey (EWMA from zero at the chunk's
+    end).  Chunks are grouped into blocks of `block`; a scan inside each block
+    from zero and a scan over the block totals of a series, one row per
+    `chunk * block` rows, give the value entering every chunk, so no group
+    grows with a hot series.  Every chunk but the last of a series is full,
+    so a chunk's offset in its block is (chunk - first chunk of block) * chunk.
+    """
+    keys = list(keys)
+    keep = 1.0 - lam
+    key_fields = [ends.schema[k] for k in keys]
+    blocked = ends.withColumn("block", F.floor(F.col("chunk") / block).cast("long"))
+    step = [T.StructField("n", T.LongType()), T.StructField("ex", T.DoubleType()),
+            T.StructField("ey", T.DoubleType())]
+    entering = [T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]
+    inner_schema = T.StructType(key_fields + [
+        T.StructField("chunk", T.LongType()), T.StructField("block", T.LongType())]
+        + step + entering)
+    inner = materialize(blocked.groupBy(*keys, "block").applyInPandas(
+        _carry_scan(lam, keep_inputs=True), inner_schema))
+
+    def last(c):
+        return F.max_by(c, "chunk")
+
+    totals = inner.groupBy(*keys, "block").agg(
+        F.sum("n").alias("n"),
+        (last("ex") + F.pow(F.lit(keep), last("n")) * last("cx")).alias("ex"),
+        (last("ey") + F.pow(F.lit(keep), last("n")) * last("cy")).alias("ey"))
+    outer_schema = T.StructType(key_fields + [T.StructField("block", T.LongType())] + entering)
+    outer = (totals.groupBy(*keys).applyInPandas(_carry_scan(lam, order="block"), outer_schema)
+             .withColumnRenamed("cx", "bx").withColumnRenamed("cy", "by"))
+    offset = ((F.col("chunk") - F.col("block") * block) * chunk).cast("double")
+    decay = F.pow(F.lit(keep), offset)
+    return (inner.join(outer, keys + ["block"])
+            .select(*keys, "chunk", (F.col("cx") + decay * F.col("bx")).alias("cx"),
+                    (F.col("cy") + decay * F.col("by")).alias("cy")))
+
+
 def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[str],
           lam: float, h: float, time_col: str = "access_time", min_rows: int = 100,
-          chunk: int = EWMA_CHUNK) -> DataFrame:
+          chunk: int = EWMA_CHUNK, block: int = CARRY_BLOCK) -> DataFrame:
     """MEWMA per series in `order`: rows, signals (T2 > h), first signal time, largest T2.
 
     z_i = lam (x_i - m) + (1 - lam) z_(i-1) from z_0 = 0, with m and C the
@@ -148,8 +196,8 @@ def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[st
     without gathering a series (bucketed row numbers) and cut into chunks of
     `chunk` rows; each chunk runs the recurrence from zero in a grouped pandas
     function, a scan over the per-chunk end values (one row per chunk) gives
-    the value entering each chunk, and z_i = local z_i + (1 - lam)^k * carry,
-    with k the row's position in its chunk.
+    the value entering each chunk (`chunk_carries`, itself in two levels), and
+    z_i = local z_i + (1 - lam)^k * carry, with k the row's position in its chunk.
     """
     keys = list(keys)
     # Both tables below feed several branches; each is computed once.
@@ -170,10 +218,7 @@ def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[st
     ends = local.groupBy(*keys, "chunk").agg(
         F.count(F.lit(1)).alias("n"), F.max_by("zx", "rn").alias("ex"),
         F.max_by("zy", "rn").alias("ey"))
-    carry_schema = T.StructType(key_fields + [
-        T.StructField("chunk", T.LongType()), T.StructField("cx", T.DoubleType()),
-        T.StructField("cy", T.DoubleType())])
-    carry = ends.groupBy(*keys).applyInPandas(_carry_scan(lam), carry_schema)
+    carry = chunk_carries(ends, keys, lam, chunk, block)
     k = (F.col("rn") - F.col("chunk") * chunk).cast("double")
     decay = F.pow(F.lit(1.0 - lam), k)
     z = (local.join(carry, keys + ["chunk"])

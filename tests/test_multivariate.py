@@ -43,12 +43,12 @@ def direct_mewma(xs, ys, lam, h):
     return sum(v > h for v in t2), max(t2)
 
 
-@pytest.mark.parametrize("chunk", [7, 64, 8192])
-def test_mewma_matches_sequential_recurrence(spark, chunk):
+@pytest.mark.parametrize("chunk,block", [(7, 3), (7, 4096), (64, 2), (8192, 4096)])
+def test_mewma_matches_sequential_recurrence(spark, chunk, block):
     data = rows()
     df = spark.createDataFrame(data, "screen string, access_time timestamp_ntz, l double, r double")
     got = {r.screen: r for r in mewma(df, KEYS, "l", "r", ["access_time", "l", "r"], 0.1, 8.6336,
-                                      min_rows=100, chunk=chunk).collect()}
+                                      min_rows=100, chunk=chunk, block=block).collect()}
     for s in ("a", "b"):
         series = sorted((t, l, r) for sc, t, l, r in data if sc == s)
         signals, max_t2 = direct_mewma([v[1] for v in series], [v[2] for v in series], 0.1, 8.6336)
