@@ -152,7 +152,7 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
 
     Rows are the same access when all eleven log fields agree (NULL equal to
     NULL, NaN to NaN, as Spark groups them).  Spark's state store keeps, per
-    access, the arrival times seen so far (update mode); each batch folds the
+    access, the distinct arrival times seen so far (update mode); each batch folds the
     sorted arrivals of the accesses it touched into the kept ones (the first,
     then any arrival more than the horizon after the last kept) and writes
     them to the batch's own partition of `out_path`, replacing it, so a
@@ -164,8 +164,10 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
     """
     keyed = (stream.withColumn("_access_ts", F.col("access_time").cast("timestamp"))
              .withWatermark("_access_ts", max_lateness))
+    # The kept rows depend only on the distinct arrival times, so copies that
+    # arrive at the same time share one entry of the state.
     arrivals = keyed.groupBy("_access_ts", *LOG_COLUMNS).agg(
-        F.collect_list("received_at").alias("_arrivals"))
+        F.collect_set("received_at").alias("_arrivals"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.select(*LOG_COLUMNS, F.explode(
