@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from latchart.operators.multivariate import hotelling, mewma
+from latchart.operators.multivariate import chunk_carries, hotelling, mewma
 
 KEYS = ["screen"]
 
@@ -58,6 +58,28 @@ def test_mewma_matches_sequential_recurrence(spark, chunk, block):
     assert got["c"].signals is None and got["c"].max_t2 is None
 
 
+@pytest.mark.parametrize("block", [1, 2, 5, 4096])
+def test_chunk_carries_match_a_sequential_scan(spark, block):
+    # Made-up chunk end values: full chunks of 4 rows, the last chunk of each series shorter.
+    lam, chunk, keep = 0.02, 4, 0.98
+    rnd = random.Random(3)
+    ends = []
+    for screen, chunks in (("a", 23), ("b", 1), ("c", 9)):
+        for c in range(chunks):
+            n = chunk if c < chunks - 1 else 1 + c % chunk
+            ends.append((screen, c, n, rnd.uniform(-1, 1), rnd.uniform(-2, 2)))
+    df = spark.createDataFrame(ends, "screen string, chunk long, n long, ex double, ey double")
+    got = {(r.screen, r.chunk): (r.cx, r.cy)
+           for r in chunk_carries(df, KEYS, lam, chunk, block).collect()}
+    assert len(got) == len(ends)
+    ax = ay = 0.0
+    for screen, c, n, ex, ey in ends:
+        if c == 0:
+            ax = ay = 0.0
+        assert got[(screen, c)] == pytest.approx((ax, ay), abs=1e-9)
+        ax, ay = ex + keep ** n * ax, ey + keep ** n * ay
+
+
 def test_hotelling_counts_far_rows(spark):
     data = rows()
     df = spark.createDataFrame(data, "screen string, access_time timestamp_ntz, l double, r double")
