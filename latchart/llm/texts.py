@@ -14,8 +14,8 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-#: Text bytes handled at once; one longer document is handled alone.
-SLICE_BYTES = 1 << 20
+#: Text bytes handled at once, few enough for the processor's cache; one longer document is handled alone.
+SLICE_BYTES = 1 << 18
 
 _ROOT = 0x9E3779B97F4A7C15 | 5
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -82,7 +82,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """64-bit hashes of the byte ranges [start, end); equal bytes give equal hashes."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(18, int(len(data)).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_symbol_values(lower)[data] * power[: len(data)], out=sums[1:])
@@ -91,14 +91,16 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bo
 
 def slice_words(part: TextSlice, lower: bool = False) -> Words:
     """The words of a slice; `lower` makes the hashes ignore the case of A to Z."""
-    inside = np.zeros(len(part.data) + 2, np.int8)
-    inside[1:-1] = (part.data != 32) & ((part.data < 9) | (part.data > 13))
-    turns = np.diff(inside)
+    inside = np.zeros(len(part.data) + 1, bool)
+    np.logical_and(part.data != 32, (part.data - np.uint8(9)) > 4, out=inside[:-1])
+    begins, ends = inside.copy(), np.zeros(len(inside), bool)
+    begins[1:] &= ~inside[:-1]
+    ends[1:] = inside[:-1] & ~inside[1:]
     # A word also ends where its document does, even if the next one begins without a space.
     cuts = part.bounds[1:-1]
-    cuts = np.unique(cuts[(inside[cuts] & inside[cuts + 1]) == 1])
-    start = np.union1d(np.flatnonzero(turns == 1), cuts)
-    end = np.union1d(np.flatnonzero(turns == -1), cuts)
+    cuts = cuts[(cuts > 0) & inside[cuts - 1] & inside[cuts]]
+    begins[cuts] = ends[cuts] = True
+    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
     return Words(start, end, range_hashes(part.data, start, end, lower), np.searchsorted(start, part.bounds))
 
 
