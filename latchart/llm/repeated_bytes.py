@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchart.llm.repeats import SETTLED_GROUPS, by_document, doc_key, firsts, from_planes, gathered, group_rows, planes
+from latchart.llm.repeats import BLOCK_BYTES as TEXT_BLOCK_BYTES
+from latchart.llm.repeats import SETTLED_GROUPS, Findings, doc_key, firsts, from_planes, group_rows, planes, text_blocks, to_blocks
 from latchart.llm.staging import staged
 from latchart.llm.texts import range_hashes, text_slices
 
@@ -35,6 +36,11 @@ _PLACE = np.uint64((1 << 31) - 1)
 #: What a block holds for each entry: hash to group by, hash to compare by, document, first window, windows.
 _FIELDS = {"seed": np.uint64, "context": np.uint64, "owner": np.uint32, "start": np.uint32, "count": np.uint8}
 _BLOCK = "group long, docs array<long>, " + ", ".join(f"{x} binary" for x in _FIELDS)
+_PACKED = pa.schema({"group": pa.int64(), "docs": pa.list_(pa.int64()), **dict.fromkeys(_FIELDS, pa.binary())})
+#: What is known of some windows: all occur earlier, or only the seed of their sample is shared.
+REPEATED, OPEN, NEW = 0, 1, 2
+_FOUND = {"start": np.int32, "count": np.int16, "state": np.int8}
+_KEPT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()})
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
@@ -81,57 +87,73 @@ def _sampled(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, ...
         yield len(data), (seed, context, first + owner, begin - bounds[owner] + offset, count)
 
 
-def _single_windows(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+def _single_windows(texts: pa.Table, findings: Findings) -> Iterator[tuple[np.ndarray, ...]]:
     """Every window that a sample left open, as an entry of its own."""
-    for part in text_slices(batch.column(1)):
-        begin, owner = [], []
-        for i in range(len(part)):
-            starts, counts = (batch.column(x)[part.first + i].values.to_numpy() for x in (2, 3))
-            counts = counts.astype(np.int64)
-            begin.append(np.repeat(starts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum()) + part.bounds[i])
-            owner.append(np.full(counts.sum(), i))
-        begin, owner = np.concatenate(begin), np.concatenate(owner)
-        digest = range_hashes(part.data, begin, begin + PASSAGE_BYTES)
-        yield len(part.data), (digest, np.zeros_like(digest), part.first + owner, begin - part.bounds[owner], np.ones_like(begin))
-
-
-def _blocks(entries_of: Callable, groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Packs entries by group; those repeated within a block are settled and only pass through."""
-
-    def packed(parts: list[tuple[np.ndarray, ...]], turn: int) -> Iterator[pa.RecordBatch]:
-        seed, context, doc, start, count = (np.concatenate(x) for x in zip(*parts, strict=True))
-        group = (seed % np.uint64(groups)).astype(np.int64)
-        order = np.lexsort((start, doc, context, seed, group))
-        seed, context, doc, start, count, group = (x[order] for x in (seed, context, doc, start, count, group))
-        new = firsts(seed, context)
-        old, new = np.flatnonzero(~new), np.flatnonzero(new)
-        for g, at in [(-1 - turn % SETTLED_GROUPS, old), *((g, new[rows]) for g, rows in group_rows(group[new]))]:
-            docs, owner = np.unique(doc[at], return_inverse=True)
-            fields = {"seed": np.diff(seed[at], prepend=np.uint64(0)), "context": context[at], "owner": owner, "start": start[at], "count": count[at]}
-            if g < 0:
-                fields["seed"] = fields["context"] = np.zeros(0, np.uint64)
-            values = [pa.array([planes(x.astype(_FIELDS[name]))], pa.binary()) for name, x in fields.items()]
-            yield pa.RecordBatch.from_arrays([pa.array([g]), pa.array([docs], pa.list_(pa.int64())), *values], ["group", "docs", *fields])
-
+    for batch in texts.select(["doc", "text"]).to_batches():
+        docs = batch.column(0).to_numpy()
+        for part in text_slices(batch.column(1)):
+            begin, doc = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for i, number in enumerate(docs[part.first : part.first + len(part)]):
+                starts, counts, states = findings.of(number)
+                starts, counts = starts[states == OPEN].astype(np.int64), counts[states == OPEN].astype(np.int64)
+                # Rows that share an id may have a shorter text than the one a sample came from.
+                starts = np.repeat(starts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum()) if len(starts) else starts
+                starts = starts[starts + PASSAGE_BYTES <= part.bounds[i + 1] - part.bounds[i]]
+                begin.append(starts + part.bounds[i])
+                doc.append(np.full(len(starts), number))
+            begin, doc = np.concatenate(begin), np.concatenate(doc)
+            digest = range_hashes(part.data, begin, begin + PASSAGE_BYTES)
+            offset = part.bounds[np.searchsorted(part.bounds, begin, "right") - 1]
+            yield digest, np.zeros_like(digest), doc, begin - offset, np.ones_like(begin)
+
+
+def _packed(parts: list[tuple[np.ndarray, ...]], groups: int, turn: int) -> Iterator[pa.RecordBatch]:
+    """Entries by group; those repeated within these parts are settled and only pass through."""
+    seed, context, doc, start, count = (np.concatenate(x) for x in zip(*parts, strict=True))
+    group = (seed % np.uint64(groups)).astype(np.int64)
+    order = np.lexsort((start, doc, context, seed, group))
+    seed, context, doc, start, count, group = (x[order] for x in (seed, context, doc, start, count, group))
+    new = firsts(seed, context)
+    old, new = np.flatnonzero(~new), np.flatnonzero(new)
+    for g, at in [(-1 - turn % SETTLED_GROUPS, old), *((g, new[rows]) for g, rows in group_rows(group[new]))]:
+        docs, owner = np.unique(doc[at], return_inverse=True)
+        fields = {"seed": np.diff(seed[at], prepend=np.uint64(0)), "context": context[at], "owner": owner, "start": start[at], "count": count[at]}
+        if g < 0:
+            fields["seed"] = fields["context"] = np.zeros(0, np.uint64)
+        values = [pa.array([planes(x.astype(_FIELDS[name]))], pa.binary()) for name, x in fields.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([g]), pa.array([docs], pa.list_(pa.int64())), *values], ["group", "docs", *fields])
+
+
+def _all_samples(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held, turn = [], 0, 0
         for batch in batches:
             docs = batch.column(0).to_numpy()
             turn += int(docs[0] % SETTLED_GROUPS) if len(docs) else 0
-            for size, (seed, context, owner, start, count) in entries_of(batch):
+            for size, (seed, context, owner, start, count) in _sampled(batch):
                 parts.append((seed, context, docs[owner], start, count))
                 held += size
                 if held >= BLOCK_BYTES:
-                    yield from packed(parts, turn)
+                    yield from _packed(parts, groups, turn)
                     parts, held, turn = [], 0, turn + 1
         if parts:
-            yield from packed(parts, turn)
+            yield from _packed(parts, groups, turn)
+
+    return run
+
+
+def _open_windows(groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(texts: pa.Table, packed: pa.Table) -> pa.Table:
+        findings = Findings(packed, **_FOUND)
+        parts = list(_single_windows(texts, findings)) if (findings.columns["state"] == OPEN).any() else []
+        turn = texts.column("block")[0].as_py() if len(texts) else 0
+        return pa.Table.from_batches(_packed(parts, groups, turn) if parts else [], _PACKED)
 
     return run
 
 
-def _judged(group: pa.Table) -> pa.Table:
-    """Windows that occur earlier (`repeated`), and samples whose seed alone is shared (`open`)."""
+def _judged(group: pa.Table, blocks: int) -> pa.Table:
+    """Windows that occur earlier, and those that are open, by block of texts."""
     settled = group.column("group")[0].as_py() < 0
     parts = {name: [from_planes(x.as_py(), kind) for x in group.column(name)] for name, kind in _FIELDS.items()}
     doc = np.concatenate([ids.values.to_numpy()[own] for ids, own in zip(group.column("docs"), parts["owner"], strict=True)])
@@ -145,38 +167,34 @@ def _judged(group: pa.Table) -> pa.Table:
         new = firsts(seed, context)
         begin = np.flatnonzero(firsts(seed))
         contexts = np.repeat(np.add.reduceat(new.astype(np.int64), begin), np.diff(np.r_[begin, len(seed)]))
-        state = np.where(~new, 0, np.where(contexts > 1, 1, 2)).astype(np.int8)
-    keep = state < 2
-    doc, start, count, state = doc[keep], start[keep], count[keep], state[keep]
-    order = np.lexsort((start, doc))
-    return by_document(doc[order], start=start[order].astype(np.int32), count=count[order].astype(np.int16), state=state[order])
-
-
-def _judge(blocks: DataFrame) -> DataFrame:
-    judged = blocks.groupBy("group").applyInArrow(_judged, "doc long, start array<int>, count array<smallint>, state array<tinyint>")
-    return staged(gathered(judged, "start", "count", "state"))
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch.column(1)):
-            sizes, removed, spans, texts = np.diff(part.bounds), [], [], []
+        state = np.where(~new, REPEATED, np.where(contexts > 1, OPEN, NEW)).astype(np.int8)
+    keep = state != NEW
+    values = {"start": start, "count": count, "state": state}
+    return to_blocks(doc[keep], blocks, **{name: values[name][keep].astype(kind) for name, kind in _FOUND.items()})
+
+
+def _cut(texts: pa.Table, packed: pa.Table) -> pa.Table:
+    """Texts of a block without the bytes that repeated windows cover."""
+    findings, cut = Findings(packed, **_FOUND), []
+    for batch in texts.select(["doc", "doc_id", "text"]).to_batches():
+        docs = batch.column(0).to_numpy()
+        for part in text_slices(batch.column(2)):
+            sizes, removed, spans, kept = np.diff(part.bounds), [], [], []
             for i, size in enumerate(sizes):
                 own = part.data[part.bounds[i] : part.bounds[i + 1]]
+                start, count, state = findings.of(docs[part.first + i])
+                begin = start[state == REPEATED].astype(np.int64)
+                end = begin + count[state == REPEATED] - 1 + PASSAGE_BYTES
                 cover = np.zeros(size + 1, np.int64)
-                for starts, counts in ((2, 3), (4, 5)):
-                    if (begin := batch.column(starts)[part.first + i]).is_valid:
-                        begin, count = begin.values.to_numpy(), batch.column(counts)[part.first + i].values.to_numpy()
-                        np.add.at(cover, begin, 1)
-                        np.add.at(cover, begin + count - 1 + PASSAGE_BYTES, -1)
+                np.add.at(cover, np.minimum(begin, size), 1)
+                np.add.at(cover, np.minimum(end, size), -1)
                 gone = np.cumsum(cover)[:-1] > 0
                 removed.append(int(gone.sum()))
                 spans.append(int((gone & ~np.r_[False, gone[:-1]]).sum()) if size else 0)
-                texts.append(own[~gone].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(part.first, len(part)), pa.array(sizes), pa.array(removed), pa.array(spans), pa.array(texts, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-            )
+                kept.append(own[~gone].tobytes())
+            ids = batch.column(1).slice(part.first, len(part))
+            cut.append(pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(removed), pa.array(spans), pa.array(kept, pa.binary())], schema=_KEPT))
+    return pa.Table.from_batches(cut, _KEPT)
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -191,22 +209,19 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id are told apart by position only: where they hold
     the same passage at the same place, each keeps it.
     """
-    rows = docs.select(doc_key().alias("doc"), "doc_id", "text")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + total // GROUP_BYTES
-    judged = _judge(rows.select("doc", "text").mapInArrow(_blocks(_sampled, groups), _BLOCK))
-
-    def having(state: int, start: str, count: str) -> DataFrame:
-        spans = F.filter(F.arrays_zip("start", "count", "state"), lambda x: x["state"] == state)
-        return judged.select("doc", spans.alias("s")).where("size(s) > 0").select("doc", F.col("s.start").alias(start), F.col("s.count").alias(count))
-
-    open_rows = rows.select("doc", "text").join(having(1, "start", "count"), "doc")
-    single = _judge(open_rows.mapInArrow(_blocks(_single_windows, groups), _BLOCK)).select("doc", F.col("start").alias("start2"), F.col("count").alias("count2"))
-    return (
-        rows.join(having(0, "start", "count").join(single, "doc", "full"), "doc", "left")
-        .select("doc_id", "text", "start", "count", "start2", "count2")
-        .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    )
+    rows = docs.select(doc_key().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    blocks = text_blocks(rows)
+    groups = 1 + blocks * TEXT_BLOCK_BYTES // GROUP_BYTES
+    found = "block long, docs binary, " + ", ".join(f"{x} binary" for x in _FOUND)
+
+    def judge(entries: DataFrame) -> DataFrame:
+        return staged(entries.groupBy("group").applyInArrow(lambda group: _judged(group, blocks), found))
+
+    texts = rows.withColumn("block", F.pmod("doc", F.lit(blocks)))
+    samples = judge(rows.select("doc", "text").mapInArrow(_all_samples(groups), _BLOCK))
+    windows = judge(texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(_open_windows(groups), _BLOCK))
+    known = samples.union(windows)
+    return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchart.llm.repeats import SETTLED_GROUPS, by_document, doc_key, firsts, from_planes, gathered, group_rows, planes
+from latchart.llm.repeats import SETTLED_GROUPS, Findings, doc_key, firsts, from_planes, group_rows, planes, text_blocks, to_blocks
 from latchart.llm.staging import staged
 from latchart.llm.texts import TextSlice, Words, shingle_hashes, slice_words, text_slices
 
@@ -30,6 +30,7 @@ PREFIX_BINS = 1 << 14
 GROUP_SUFFIXES = 4_000_000
 #: Text bytes whose suffixes are packed together.
 BLOCK_BYTES = 8 << 20
+KEPT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()})
 
 
 def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +118,8 @@ def _suffixes(groups: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     return run
 
 
-def _repeated_nodes(group: pa.Table) -> pa.Table:
-    """The windows of a group that also start in a smaller document, by document."""
+def _repeated_nodes(group: pa.Table, blocks: int) -> pa.Table:
+    """The windows of a group that also start in a smaller document, by block of texts."""
     settled = group.column("group")[0].as_py() < 0
     docs, digests = [], []
     for ids, owners, packed in zip(group.column("docs"), group.column("owners"), group.column("digests"), strict=True):
@@ -132,28 +133,30 @@ def _repeated_nodes(group: pa.Table) -> pa.Table:
         starts = np.flatnonzero(firsts(digest))
         smallest = np.repeat(doc[starts], np.diff(np.r_[starts, len(doc)]))
         doc, digest = doc[doc > smallest], digest[doc > smallest]
-    order = np.argsort(doc, kind="stable")
-    return by_document(doc[order], repeated=digest[order].view(np.int64))
+    return to_blocks(doc, blocks, repeated=digest)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the words that their repeated windows cover."""
-    for batch in batches:
-        repeated = batch.column(2)
-        for part in text_slices(batch.column(1)):
+def _cut(texts: pa.Table, packed: pa.Table) -> pa.Table:
+    """Texts of a block without the words that their repeated windows cover."""
+    findings, cut = Findings(packed, repeated=np.uint64), []
+    for batch in texts.select(["doc", "doc_id", "text"]).to_batches():
+        docs = batch.column(0).to_numpy()
+        for part in text_slices(batch.column(2)):
             words = slice_words(part)
             at, owner = _windows(words)
             digests = shingle_hashes(words.hashed, PASSAGE_WORDS)[at] if len(at) else np.zeros(0, np.uint64)
             windows = np.searchsorted(owner, np.arange(len(part) + 1))
             covers = np.zeros(len(words.hashed) + 1, np.int64)
             for i in range(len(part)):
-                if (marks := repeated[part.first + i]).is_valid:
+                (repeated,) = findings.of(docs[part.first + i])
+                if len(repeated):
                     own = slice(windows[i], windows[i + 1])
-                    hit = at[own][np.isin(digests[own], marks.values.to_numpy().view(np.uint64))]
+                    hit = at[own][np.isin(digests[own], repeated)]
                     np.add.at(covers, hit, 1)
                     np.add.at(covers, hit + PASSAGE_WORDS, -1)
             kept = np.cumsum(covers)[:-1] == 0
-            yield _kept_words(batch.column(0).slice(part.first, len(part)), part, words, kept)
+            cut.append(_kept_words(batch.column(1).slice(part.first, len(part)), part, words, kept))
+    return pa.Table.from_batches(cut, KEPT)
 
 
 def _kept_words(ids: pa.Array, part: TextSlice, words: Words, kept: np.ndarray) -> pa.RecordBatch:
@@ -192,18 +195,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Null and blank texts have no words.  A null doc_id counts as larger than
     every other.  Rows with the same doc_id never remove each other's words.
     """
-    rows = docs.select(doc_key().alias("doc"), "doc_id", "text")
+    rows = docs.select(doc_key().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = np.zeros((len(PREFIX_WORDS), PREFIX_BINS), np.int64)
     bins = rows.select("text").mapInArrow(_count_prefixes, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
     for row in bins.where("n > 0").collect():  # at most one number for each bin
         counts.flat[row.bin] = row.n
     blocks = rows.select("doc", "text").mapInArrow(_suffixes(suffix_groups(counts)), "group long, docs array<long>, owners binary, digests binary")
-    marks = staged(blocks.groupBy("group").applyInArrow(_repeated_nodes, "doc long, repeated array<long>"))
-    return (
-        rows.join(gathered(marks, "repeated"), "doc", "left")
-        .select("doc_id", "text", "repeated")
-        .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
-    )
+    texts = text_blocks(rows)
+    found = staged(blocks.groupBy("group").applyInArrow(lambda group: _repeated_nodes(group, texts), "block long, docs binary, repeated binary"))
+    rows = rows.withColumn("block", F.pmod("doc", F.lit(texts)))
+    return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

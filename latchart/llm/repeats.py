@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Text bytes of the documents whose findings are gathered together.
+BLOCK_BYTES = 16 << 20
 #: Rows already settled in their block only pass through; they are spread over this many groups.
 SETTLED_GROUPS = 64
 #: Sorts documents without an id after all others.
@@ -60,14 +62,30 @@ def group_rows(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(groups[first]), slice(first, last)
 
 
-def by_document(keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """A row for each document with lists of its `columns`; `keys` must be sorted."""
-    begin = runs(keys)
-    offsets = pa.array(np.r_[begin, len(keys)], pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) if len(keys) else pa.array([], pa.list_(pa.array(x).type)) for x in columns.values()]
-    return pa.Table.from_arrays([pa.array(keys[begin], pa.int64()), *lists], ["doc", *columns])
+def text_blocks(rows: DataFrame) -> int:
+    """How many blocks hold the texts of `rows` at about BLOCK_BYTES each; odd, so that even ids use all."""
+    return (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES | 1
 
 
-def gathered(marks: DataFrame, *names: str) -> DataFrame:
-    """The lists of all groups joined to one row for each document."""
-    return marks.groupBy("doc").agg(*(F.flatten(F.collect_list(x)).alias(x) for x in names))
+def to_blocks(docs: np.ndarray, blocks: int, **columns: np.ndarray) -> pa.Table:
+    """Findings packed for the block that holds each document's text, a row for each block."""
+    block = docs % blocks
+    order = np.argsort(block, kind="stable")
+    rows = [(number, order[at]) for number, at in group_rows(block[order])]
+    values = {name: pa.array([planes(x[at]) for _, at in rows], pa.binary()) for name, x in {"docs": docs, **columns}.items()}
+    return pa.table({"block": pa.array([number for number, _ in rows], pa.int64()), **values})
+
+
+class Findings:
+    """What all groups found in one block of texts, by document."""
+
+    def __init__(self, packed: pa.Table, **kinds: type):
+        kinds = {"docs": np.int64, **kinds}
+        columns = {name: np.concatenate([np.zeros(0, kind), *(from_planes(x.as_py(), kind) for x in packed.column(name))]) for name, kind in kinds.items()}
+        order = np.argsort(columns["docs"], kind="stable")
+        self.columns = {name: x[order] for name, x in columns.items()}
+
+    def of(self, doc: int) -> tuple[np.ndarray, ...]:
+        docs, *columns = self.columns.values()
+        at = slice(np.searchsorted(docs, doc), np.searchsorted(docs, doc, "right"))
+        return tuple(x[at] for x in columns)
