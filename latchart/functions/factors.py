@@ -67,6 +67,13 @@ def s_chart_factors(n: int) -> dict[str, float]:
     }
 
 
+def xbar_s_factor(n: int) -> float:
+    """A3 for subgroups of 2 to 15 rows."""
+    if not 2 <= n <= 15:
+        raise ValueError(f"subgroup size must be from 2 to 15, not {n}")
+    return XBAR_S[n]["A3"] if n in XBAR_S else s_chart_factors(n)["a3"]
+
+
 FACTOR_SCHEMA = T.StructType(
     [
         T.StructField("n", T.IntegerType(), False),

@@ -57,7 +57,7 @@ def log_subgroups(log: DataFrame, as_of, months: int = MONTHS, measure: str = "l
 def limits_rows(log: DataFrame, as_of, months: int = MONTHS, measure: str = "loading_time",
                 n: int = N, min_rows: int = MIN_ROWS, a3: float | None = None) -> DataFrame:
     """The limits table for one run: trial ('D') and once-revised ('M') rows per screen."""
-    a3 = factors.XBAR_S[n]["A3"] if a3 is None else a3
+    a3 = factors.xbar_s_factor(n) if a3 is None else a3
     sub = materialize(log_subgroups(log, as_of, months, measure, n, min_rows))
     stacked = charts.stack_phases(charts.xbar_phases(sub, KEYS, a3), KEYS)
     return stacked.select(

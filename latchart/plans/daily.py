@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latchart.operators.cleaning import clean_log, slice_until, to_date
-from latchart.plans.charting import LIMITS_COLUMNS, limits_rows
+from latchart.plans.charting import LIMITS_COLUMNS, LIMITS_SCHEMA, limits_rows
 from latchart.plans.registry import register_new_screens
 from latchart.plans.statistics import loading_stats
-from latchart.schema import PAGE_LOAD_COLUMNS
+from latchart.schema import PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA
 from latchart.sinks.files import archive_by_date, merge_into_store, write_partitions
 from latchart.sources.export_csv import read_export_drop_malformed, validate_batches
 
+ARCHIVE_SCHEMA = T.StructType([*PAGE_LOAD_SCHEMA.fields, T.StructField("log_date", T.DateType())])
 OUTPUTS = ["archive", "registry", "stats", "limits"]
 
 
@@ -33,7 +34,17 @@ def archive_rows(df: DataFrame, archive_path: str) -> DataFrame:
 
 
 def _rows_in_partition(spark: SparkSession, path: str, col: str, value) -> int:
-    return spark.read.parquet(path).where(F.col(col) == F.lit(value)).count()
+    return spark.read.schema(f"{col} date").parquet(path).where(F.col(col) == F.lit(value)).count()
+
+
+def files_of_day(spark: SparkSession, paths: str | Sequence[str], day: dt.date) -> list[str]:
+    """The files among `paths` (files or globs) whose name holds `day`."""
+    found = []
+    for pattern in [paths] if isinstance(paths, str) else paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [x.getPath() for x in fs.globStatus(p) or []]
+    return [p.toString() for p in found if day.isoformat() in p.getName()]
 
 
 def _summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -47,10 +58,14 @@ def run_daily_job(spark: SparkSession, day, export_paths: str | Sequence[str],
                   months: int = 3) -> DataFrame:
     """Load one day's export files and refresh the registry, statistics and limits.
 
-    A batch that fails validation writes nothing and reports 0 for every output.
+    Only files that name `day` are read.  A batch that fails validation, or has
+    no file, writes nothing and reports 0 for every output.
     Statistics and limits are computed for run date `day` over the archive.
     """
     d = to_date(day)
+    export_paths = files_of_day(spark, export_paths, d)
+    if not export_paths:
+        return _summary(spark, {})
     report = validate_batches(spark, export_paths).where(F.col("day") == F.lit(d)).first()
     if report is None or not report["valid"]:
         return _summary(spark, {})
@@ -61,7 +76,7 @@ def run_daily_job(spark: SparkSession, day, export_paths: str | Sequence[str],
     archive_by_date(complete.select(*PAGE_LOAD_COLUMNS), archive_path)
     counts = {"archive": _rows_in_partition(spark, archive_path, "log_date", d)}
 
-    archive = spark.read.parquet(archive_path)
+    archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
     todays = archive.where(F.col("log_date") == F.lit(d))
     counts["registry"] = register_new_screens(todays, registry_path).count()
 
@@ -103,7 +118,7 @@ def backfill_limits(log: DataFrame, first_day, last_day, output_path: str, progr
         rows = limits_rows(slice_until(log, d), d, months)
         write_partitions(rows, output_path, "aggr_dt")
         spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(progress_path)
-    return spark.read.parquet(output_path).select(*LIMITS_COLUMNS)
+    return spark.read.schema(LIMITS_SCHEMA).parquet(output_path).select(*LIMITS_COLUMNS)
 
 
 def merge_limits(log: DataFrame, as_of_dates: Sequence, store_path: str,
@@ -112,7 +127,7 @@ def merge_limits(log: DataFrame, as_of_dates: Sequence, store_path: str,
     keys = ["aggr_dt", "chain_id", "app_id", "page_name", "page_type", "qcc_tp", "use_tp"]
     for d in as_of_dates:
         merge_into_store(limits_rows(log, d, months), store_path, keys)
-    return log.sparkSession.read.parquet(store_path).select(*LIMITS_COLUMNS)
+    return log.sparkSession.read.schema(LIMITS_SCHEMA).parquet(store_path).select(*LIMITS_COLUMNS)
 
 
 def store_screen_stats(log: DataFrame, as_of, stats_path: str, months: int = 3) -> int:

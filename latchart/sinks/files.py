@@ -21,10 +21,11 @@ def archive_by_date(df: DataFrame, path: str, time_col: str = "access_time",
 
     Only the dates present in `df` are replaced, so writing the same rows twice
     leaves the same folder and a later job reading a few dates prunes the rest.
-    Rows are clustered by date before writing, so each task writes few files.
+    Rows are clustered by date before writing, so each task writes few files;
+    adaptive execution splits a day that is too large for one task.
     """
     dated = df.withColumn(partition_col, F.to_date(time_col))
-    write_partitions(dated.repartition(partition_col), path, partition_col)
+    write_partitions(dated.hint("rebalance", partition_col), path, partition_col)
 
 
 def merge_into_store(rows: DataFrame, path: str, keys: Sequence[str],
@@ -44,7 +45,8 @@ def merge_into_store(rows: DataFrame, path: str, keys: Sequence[str],
     if not fs.exists(fs_path):
         write_partitions(staged, path, partition_col)
         return
-    stored = spark.read.parquet(path)
+    # A store that has only seen empty writes holds no file to take a schema from.
+    stored = spark.read.schema(staged.schema).parquet(path)
     touched = staged.select(partition_col).distinct()
     kept = (stored.join(touched, partition_col, "left_semi")
             .join(staged.select(*keys), list(keys), "left_anti"))

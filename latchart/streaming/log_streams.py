@@ -63,18 +63,18 @@ def hourly_stats_stream(stream: DataFrame, store_path: str, late_path: str, chec
     set aside in `late_path`.  The rule uses the row's own received_at, so the
     figures do not depend on how rows fall into micro-batches.  Running
     figures are kept in Spark's state store (update mode) and upserted by
-    (hour, screen) into the store at `store_path`; the watermark on the hour's
-    closing time lets Spark drop the state of hours closed long ago.
+    (hour, screen) into the store at `store_path`.  No watermark follows
+    access_time: one future-dated row would push it ahead and lose later rows.
+    The state therefore keeps one entry for each screen and hour.
     """
     clean = clean_log(stream)
     hour = F.to_timestamp_ntz(F.date_format("access_time", "yyyy-MM-dd HH:00:00"))
     closes = hour + F.expr(f"INTERVAL {allowance_hours + 1} HOURS")
     rows = (clean.withColumn("window_start", hour).withColumn("_closes", closes)
             .withColumn("_counted", F.col("received_at") <= F.col("_closes")))
-    counted = rows.where("_counted").withColumn("closes_at", F.col("_closes").cast("timestamp"))
+    counted = rows.where("_counted")
     late = rows.where(~F.col("_counted")).select(*PAGE_LOAD_COLUMNS)
-    agg = (counted.withWatermark("closes_at", f"{2 * (allowance_hours + 1)} hours")
-           .groupBy("closes_at", "window_start", *KEYS)
+    agg = (counted.groupBy("window_start", *KEYS)
            .agg(F.count(F.lit(1)).alias("rows"), F.sum("loading_time").alias("sum_loading"),
                 F.max("loading_time").alias("max_loading"))
            .select("window_start", *KEYS, "rows", "sum_loading", "max_loading",
@@ -88,9 +88,14 @@ def hourly_stats_stream(stream: DataFrame, store_path: str, late_path: str, chec
     return [_start(w1, available_now, interval), _start(w2, available_now, interval)]
 
 
+KEYS_SCHEMA = ", ".join(f"{key} string" for key in KEYS)
+HOURLY_SCHEMA = (f"window_start timestamp_ntz, {KEYS_SCHEMA}, rows long, sum_loading double, "
+                 "max_loading double, day date")
+
+
 def hourly_stats_table(spark: SparkSession, store_path: str) -> DataFrame:
     """The hourly figures from the store, with the rounded mean."""
-    s = spark.read.parquet(store_path)
+    s = spark.read.schema(HOURLY_SCHEMA).parquet(store_path)
     return s.select("window_start", *KEYS, "rows",
                     r4(F.col("sum_loading") / F.col("rows")).alias("mean_loading"),
                     "max_loading")
@@ -116,7 +121,8 @@ def register_stream(stream: DataFrame, registry: DataFrame, store_path: str, che
 
 
 def registered_table(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*KEYS, "first_access")
+    schema = f"{KEYS_SCHEMA}, first_access timestamp_ntz"
+    return spark.read.schema(schema).parquet(store_path).select(*KEYS, "first_access")
 
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -146,8 +152,7 @@ def kept_arrivals(arrivals, horizon_hours: int):
 
 
 def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hours: int = 48,
-                 max_lateness: str = "7 days", available_now: bool = False,
-                 interval: str = "1 minute") -> StreamingQuery:
+                 available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Drop repeated deliveries of one access within `horizon_hours` of the kept one.
 
     Rows are the same access when all eleven log fields agree (NULL equal to
@@ -158,24 +163,18 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
     them to the batch's own partition of `out_path`, replacing it, so a
     replayed batch rewrites the same files.  An access touched again later is
     written again with all its kept rows; `deduplicated_table` keeps each row
-    once by a key over its content.  A watermark on access_time lets
-    Spark evict accesses older than `max_lateness` behind the newest access;
-    rows arriving later than that are dropped by the aggregation.
+    once.  Rows may arrive any time after their access, so no state is evicted:
+    it holds one entry for each distinct access.
     """
-    keyed = (stream.withColumn("_access_ts", F.col("access_time").cast("timestamp"))
-             .withWatermark("_access_ts", max_lateness))
     # The kept rows depend only on the distinct arrival times, so copies that
     # arrive at the same time share one entry of the state.
-    arrivals = keyed.groupBy("_access_ts", *LOG_COLUMNS).agg(
+    arrivals = stream.groupBy(*LOG_COLUMNS).agg(
         F.collect_set("received_at").alias("_arrivals"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = batch.select(*LOG_COLUMNS, F.explode(
             kept_arrivals(F.array_sort("_arrivals"), horizon_hours)).alias("received_at"))
-        keyed_rows = kept.withColumn(
-            "_row_key", F.sha2(F.to_json(F.struct(*PAGE_LOAD_COLUMNS)), 256)
-        ).withColumn("_batch", F.lit(batch_id))
-        write_partitions(keyed_rows, out_path, "_batch")
+        write_partitions(kept.withColumn("_batch", F.lit(batch_id)), out_path, "_batch")
 
     writer = (arrivals.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -184,8 +183,8 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
 
 def deduplicated_table(spark: SparkSession, out_path: str) -> DataFrame:
     """The kept rows of `dedup_stream`, each once, twelve log columns."""
-    return (spark.read.parquet(out_path).dropDuplicates(["_row_key"])
-            .select(*PAGE_LOAD_COLUMNS))
+    kept = spark.read.schema(PAGE_LOAD_SCHEMA).parquet(out_path)
+    return kept.select(*PAGE_LOAD_COLUMNS).distinct()
 
 
 MONITOR_STATE = T.StructType([

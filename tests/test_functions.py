@@ -41,3 +41,12 @@ def test_quarter_and_contains(spark):
                                "d date, name string")
     rows = df.select(calendar_quarter("d"), flag_contains("name", "조회")).collect()
     assert [tuple(r) for r in rows] == [(1, True), (2, None)]
+
+
+def test_xbar_factor_for_every_subgroup_size():
+    from latchart.functions.factors import xbar_s_factor
+
+    values = [xbar_s_factor(n) for n in range(2, 16)]
+    assert values == sorted(values, reverse=True) and abs(values[0] - 2.659) < 0.002 and abs(values[-1] - 0.789) < 0.002
+    with pytest.raises(ValueError, match="from 2 to 15"):
+        xbar_s_factor(16)

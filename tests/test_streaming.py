@@ -95,3 +95,28 @@ def test_hourly_figures_set_late_rows_aside(spark, tmp_dir):
                  for r in log_streams.hourly_stats_table(spark, store).collect())
     assert got == [(10, 2, 2.0, 3.0), (11, 1, 2.0, 2.0)]
     assert spark.read.parquet(late).count() == 1
+
+
+def test_dedup_keeps_very_late_future_dated_and_nearly_simultaneous_rows(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
+    moment = row("A", 0, 1.0, 3)
+    later = (moment[0] + dt.timedelta(microseconds=1), *moment[1:])
+    land(spark, [row("A", 60 * 24 * 400, 1.0, 1), moment, later], src, "b1")
+    run(log_streams.dedup_stream(log_streams.log_stream(spark, f"{src}/*"), out, ck, available_now=True))
+    land(spark, [row("B", -60 * 24 * 30, 1.0, 5), row("B", 1, 1.0, 6)], src, "b2")
+    run(log_streams.dedup_stream(log_streams.log_stream(spark, f"{src}/*"), out, ck, available_now=True))
+    assert log_streams.deduplicated_table(spark, out).count() == 5
+
+
+def test_registration_survives_a_batch_without_new_screens(spark, tmp_dir):
+    src, store, ck = (os.path.join(tmp_dir, n) for n in ("src", "store", "ck"))
+    registry = spark.createDataFrame([("c1", "A", "page", "main")], "chain_id string, app_id string, page_name string, page_type string")
+
+    def register():
+        run(log_streams.register_stream(log_streams.log_stream(spark, f"{src}/*"), registry, store, ck, available_now=True))
+        return [r.app_id for r in log_streams.registered_table(spark, store).collect()]
+
+    land(spark, [row("A", 0, 1.0, 1)], src, "b1")
+    assert register() == []
+    land(spark, [row("B", 5, 1.0, 6)], src, "b2")
+    assert register() == ["B"]
