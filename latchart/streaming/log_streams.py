@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import warnings
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -189,43 +190,50 @@ def deduplicated_table(spark: SparkSession, out_path: str) -> DataFrame:
 
 MONITOR_STATE = T.StructType([
     T.StructField("seq", T.LongType()),
-    T.StructField("pending_received", T.ArrayType(T.LongType())),
-    T.StructField("pending_values", T.ArrayType(T.DoubleType())),
+    T.StructField("version", T.LongType()),
+    T.StructField("received", T.ArrayType(T.LongType())),
+    T.StructField("accessed", T.ArrayType(T.LongType())),
+    T.StructField("loading", T.ArrayType(T.DoubleType())),
 ])
 
+KEY_FIELDS = [T.StructField(key, T.StringType()) for key in KEYS]
 MONITOR_OUT = T.StructType([
-    T.StructField("chain_id", T.StringType()), T.StructField("app_id", T.StringType()),
-    T.StructField("page_name", T.StringType()), T.StructField("page_type", T.StringType()),
-    T.StructField("seq", T.LongType()), T.StructField("last_received_us", T.LongType()),
+    *KEY_FIELDS, T.StructField("seq", T.LongType()), T.StructField("version", T.LongType()),
+    T.StructField("signal", T.BooleanType()), T.StructField("last_received_us", T.LongType()),
     T.StructField("mean", T.DoubleType()), T.StructField("lcl", T.DoubleType()),
     T.StructField("ucl", T.DoubleType()),
 ])
+SIGNAL_SCHEMA = (f"{KEYS_SCHEMA}, seq long, version long, signal boolean, "
+                 "last_received timestamp_ntz, x double, lcl double, ucl double")
 
 
 def _monitor_function():
+    order = ["_recv_us", "_access_us", "loading_time"]
+
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState):
         # PySpark's state serializer concatenates frames in a way pandas flags as
         # changing in a future release; the result is unaffected.
         warnings.filterwarnings("ignore", category=FutureWarning, module="pyspark")
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["_recv_us", "_access_us", "loading_time"], kind="stable")
+        pdf = pd.concat(list(batches), ignore_index=True)
         n = int(pdf["subgroup_size"].iloc[0])
         lcl, ucl = float(pdf["lcl"].iloc[0]), float(pdf["ucl"].iloc[0])
-        if state.exists:
-            seq, p_recv, p_vals = state.get
-            p_recv, p_vals = list(p_recv or []), list(p_vals or [])
-        else:
-            seq, p_recv, p_vals = 0, [], []
-        recv = p_recv + [int(v) for v in pdf["_recv_us"]]
-        vals = p_vals + [float(v) for v in pdf["loading_time"]]
+        seq, version, *held = state.get if state.exists else (0, 0, [], [], [])
+        held = pd.DataFrame({name: list(x or []) for name, x in zip(order, held, strict=True)})
+        judged_before = len(held) // n
+        rows = pdf[order] if held.empty else pd.concat([held, pdf[order]], ignore_index=True)
+        rows = rows.sort_values(order, kind="stable")
+        recv, accessed, vals = (rows[name].tolist() for name in order)
         out = []
         full = len(vals) // n
         for r in range(full):
             mean = sum(vals[r * n:(r + 1) * n]) / n
-            if mean <= lcl or mean >= ucl:
-                out.append((*key, seq + r, recv[(r + 1) * n - 1], mean, lcl, ucl))
-        rest = full * n
-        state.update((seq + full, recv[rest:], vals[rest:]))
+            signal = mean <= lcl or mean >= ucl
+            if signal or r < judged_before:
+                out.append((*key, seq + r, version, signal, recv[(r + 1) * n - 1], mean, lcl, ucl))
+        # Rows received at the latest moment may still get company that sorts before them.
+        settled = bisect_left(recv, recv[-1]) // n
+        rest = settled * n
+        state.update((seq + settled, version + 1, recv[rest:], accessed[rest:], vals[rest:]))
         if out:
             yield pd.DataFrame(out, columns=[f.name for f in MONITOR_OUT.fields])
 
@@ -238,11 +246,13 @@ def subgroup_monitor_stream(stream: DataFrame, standards: DataFrame, out_path: s
     """Out-of-control runs of each screen against its approved standard, as rows arrive.
 
     `standards` holds one standard per (chain_id, app_id, page_type) with
-    subgroup_size, lcl and ucl.  Per screen the state keeps the run counter
-    and the rows of the incomplete run (fewer than n), so state stays small;
-    each batch's rows of a screen are ordered by received_at, access_time and
-    loading_time, appended to the pending rows and cut into runs of n.  An
-    incomplete run waits in the state and is never judged.
+    subgroup_size, lcl and ucl.  A screen's rows are ordered by received_at,
+    access_time and loading_time and cut into runs of n; an incomplete run
+    waits in the state and is never judged.  Files arrive in received_at order,
+    but rows received at the same moment may be spread over several batches.
+    The state therefore also keeps the runs that reach the latest moment seen.
+    They are reported at once and judged again with the next rows, under a
+    higher version; `monitor_signals` reads the last verdict on each run.
     """
     rows = (clean_log(stream).join(standards, MATCH_KEYS)
             .select(*KEYS, _micros("received_at").alias("_recv_us"),
@@ -250,8 +260,18 @@ def subgroup_monitor_stream(stream: DataFrame, standards: DataFrame, out_path: s
                     "subgroup_size", "lcl", "ucl"))
     judged = rows.groupBy(*KEYS).applyInPandasWithState(
         _monitor_function(), MONITOR_OUT, MONITOR_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = judged.select(*KEYS, "seq", _from_micros("last_received_us").alias("last_received"),
+    out = judged.select(*KEYS, "seq", "version", "signal",
+                        _from_micros("last_received_us").alias("last_received"),
                         r4(F.col("mean")).alias("x"), "lcl", "ucl")
     writer = (out.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(writer, available_now, interval)
+
+
+def monitor_signals(spark: SparkSession, out_path: str) -> DataFrame:
+    """The out-of-control runs found by `subgroup_monitor_stream`, by the last verdict on each."""
+    verdicts = spark.read.schema(SIGNAL_SCHEMA).parquet(out_path)
+    last = verdicts.groupBy(*KEYS, "seq").agg(F.max_by(
+        F.struct("signal", "last_received", "x", "lcl", "ucl"), "version").alias("last"))
+    return last.where("last.signal").select(*KEYS, "seq", "last.last_received", "last.x",
+                                            "last.lcl", "last.ucl")

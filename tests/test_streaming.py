@@ -73,11 +73,26 @@ def test_subgroup_monitor_judges_complete_runs_only(spark, tmp_dir):
     land(spark, rows[3:], src, "b2")
     run(log_streams.subgroup_monitor_stream(log_streams.log_stream(spark, f"{src}/*"), standards,
                                             out, ck, available_now=True))
-    got = sorted((r.seq, r.x) for r in spark.read.parquet(out).collect())
+    got = sorted((r.seq, r.x) for r in log_streams.monitor_signals(spark, out).collect())
     # Runs: (1,1) in control, (5,5) out, (1,9) out; the last 9 waits for its pair.
     assert got == [(1, 5.0), (2, 5.0)]
 
 
+def test_subgroup_monitor_orders_rows_received_together_across_files(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
+    standards = spark.createDataFrame([("c1", "A", "main", 2, 0.5, 4.0)],
+                                      "chain_id string, app_id string, page_type string, "
+                                      "subgroup_size int, lcl double, ucl double")
+    # By access time the values are 1, 1, 9, 9, all received at the same moment.
+    files = [[row("A", 1, 1.0, 9), row("A", 3, 9.0, 9)], [row("A", 2, 1.0, 9), row("A", 4, 9.0, 9)],
+             [row("A", 5, 1.0, 10)]]
+    for i, rows in enumerate(files):
+        land(spark, rows, src, f"b{i}")
+        run(log_streams.subgroup_monitor_stream(log_streams.log_stream(spark, f"{src}/*"),
+                                                standards, out, ck, available_now=True))
+    assert [(r.seq, r.x) for r in log_streams.monitor_signals(spark, out).collect()] == [(1, 9.0)]
+
+
 def test_hourly_figures_set_late_rows_aside(spark, tmp_dir):
     src = os.path.join(tmp_dir, "src")
     rows = [row("A", 0, 1.0, 5), row("A", 10, 3.0, 170), row("A", 20, 7.0, 200),
