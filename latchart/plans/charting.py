@@ -17,6 +17,7 @@ from latchart.functions import factors
 from latchart.functions.rounding import r4
 from latchart.operators import charts
 from latchart.operators.cleaning import clean_log, slice_day, slice_months, to_date
+from latchart.operators.layouts import conform_plot
 from latchart.operators.subgroups import hour_bucket, series_subgroups
 from latchart.plans.tables import read_table, resolve_as_of
 from latchart.session import materialize
@@ -24,6 +25,8 @@ from latchart.schema import KEYS
 
 N = factors.LOG_SUBGROUP_SIZE
 MIN_ROWS = 100
+#: Subgroups on one page of a chart; their JSON stays below a million characters.
+PAGE_POINTS = 5000
 MONTHS = 3
 
 LIMITS_SCHEMA = T.StructType([
@@ -238,11 +241,12 @@ def monitor_day_against_limits(spark: SparkSession, data_dir: str, day=None,
     return monitor_day(log, resolve_as_of(log, day), months)
 
 
-def plot_rows(log: DataFrame, as_of, months: int = MONTHS, chunk: int = 4096) -> DataFrame:
-    """Chart plot table: per screen and phase, its X-bar points and limits as a JSON array.
+def plot_rows(log: DataFrame, as_of, months: int = MONTHS, page: int = PAGE_POINTS) -> DataFrame:
+    """Chart plot table: each screen's X-bar points and limits per phase, as pages of JSON.
 
-    The JSON text is built in parallel over chunks of `chunk` consecutive
-    subgroups; a screen's row then only concatenates its chunks in order.
+    Page 0 holds the first `page` subgroups, page 1 the next and so on, so a
+    row stays small however long the screen's series is.  Joined in order, the
+    pages hold every subgroup once.
     """
     day = to_date(as_of)
     sub = materialize(log_subgroups(log, day, months))
@@ -253,36 +257,24 @@ def plot_rows(log: DataFrame, as_of, months: int = MONTHS, chunk: int = 4096) ->
     point = F.struct(F.col("group_idx").alias("i"), r4(F.col("X")).alias("x"),
                      "lcl", "cl", "ucl", out.alias("out"))
     opts = {"ignoreNullFields": "false"}
-    chunks = (
-        pts.withColumn("_chunk", F.floor(F.col("group_idx") / chunk))
-        .groupBy(*KEYS, "qcc_tp", "_chunk")
+    pages = (
+        pts.withColumn("page_no", F.floor(F.col("group_idx") / page).cast("int"))
+        .groupBy(*KEYS, "qcc_tp", "page_no")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("group_idx"), point.alias("p"))))
              .alias("_pts"))
-        .select(*KEYS, "qcc_tp", "_chunk",
-                F.regexp_extract(F.to_json(F.col("_pts.p"), opts), r"^\[(.*)\]$", 1)
-                .alias("_text"))
-    )
-    plots = (
-        chunks.groupBy(*KEYS, "qcc_tp")
-        .agg(F.sort_array(F.collect_list(F.struct("_chunk", "_text"))).alias("_parts"))
-        .select(*KEYS, "qcc_tp",
-                F.concat(F.lit("["), F.array_join(F.col("_parts._text"), ","), F.lit("]"))
-                .alias("plot_content"))
+        .withColumn("plot_content", F.to_json(F.col("_pts.p"), opts))
     )
     name = F.concat_ws("_", F.lit("xbar"), F.col("chain_id"), F.col("app_id"),
                        F.col("page_type"), F.col("qcc_tp"))
-    return plots.select(
-        F.lit(day).alias("aggr_dt"), *KEYS, F.lit("X").alias("use_tp"), "qcc_tp",
-        F.concat(F.lit("X-bar chart of "), F.col("page_name"), F.lit(" ("),
-                 F.when(F.col("qcc_tp") == "D", "trial").otherwise("revised"), F.lit(")"))
-        .alias("plot_nm"),
-        F.concat(name, F.lit(f"_{day.strftime('%Y%m%d')}.json")).alias("plot_file_nm"),
-        "plot_content")
+    title = F.concat(F.lit("X-bar chart of "), F.col("page_name"), F.lit(" ("),
+                     F.when(F.col("qcc_tp") == "D", "trial").otherwise("revised"), F.lit(")"))
+    file_name = F.concat(name, F.lit(f"_{day.strftime('%Y%m%d')}_"), F.col("page_no"), F.lit(".json"))
+    return conform_plot(pages.withColumns({"plot_nm": title, "plot_file_nm": file_name}), day)
 
 
 def chart_plot_rows(spark: SparkSession, data_dir: str, as_of=None,
                     months: int = MONTHS) -> DataFrame:
-    """The chart plot table for one run."""
+    """The chart plot table for one run, in pages."""
     log = read_table(spark, data_dir, "page_loads")
     return plot_rows(log, resolve_as_of(log, as_of), months)
 

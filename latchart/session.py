@@ -19,9 +19,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path below the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """An unused path for a table whose caller names none: in the checkpoint folder, else the warehouse."""
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    folder = folder or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
