@@ -50,9 +50,13 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[TextSlice]
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    yield from cut_texts(np.frombuffer(texts.buffers()[2] or b"", np.uint8), offsets, most)
+
+
+def cut_texts(data: np.ndarray, offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[TextSlice]:
+    """The documents that lie between successive `offsets` of `data`, about `most` bytes at a time."""
     first = 0
-    while first < len(texts):
+    while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
         yield TextSlice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
@@ -89,8 +93,8 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bo
     return mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def slice_words(part: TextSlice, lower: bool = False) -> Words:
-    """The words of a slice; `lower` makes the hashes ignore the case of A to Z."""
+def word_ranges(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a slice start and end."""
     inside = np.zeros(len(part.data) + 1, bool)
     np.logical_and(part.data != 32, (part.data - np.uint8(9)) > 4, out=inside[:-1])
     begins, ends = inside.copy(), np.zeros(len(inside), bool)
@@ -100,7 +104,12 @@ def slice_words(part: TextSlice, lower: bool = False) -> Words:
     cuts = part.bounds[1:-1]
     cuts = cuts[(cuts > 0) & inside[cuts - 1] & inside[cuts]]
     begins[cuts] = ends[cuts] = True
-    start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    return np.flatnonzero(begins), np.flatnonzero(ends)
+
+
+def slice_words(part: TextSlice, lower: bool = False) -> Words:
+    """The words of a slice; `lower` makes the hashes ignore the case of A to Z."""
+    start, end = word_ranges(part)
     return Words(start, end, range_hashes(part.data, start, end, lower), np.searchsorted(start, part.bounds))
 
 
