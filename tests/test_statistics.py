@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import duckdb
-import pytest
 
+from latchart.operators.stats import quartiles_global, quartiles_grouped
 from latchart.plans import statistics
 
 
@@ -103,3 +103,25 @@ def test_profile_matches_direct_counts(spark, odd_dir):
             assert (r.min_value, r.max_value) == (lo, hi)
         else:
             assert r.min_value.startswith(str(lo)[:19]) and r.max_value.startswith(str(hi)[:19])
+
+
+def test_exact_quartiles_with_signs_ties_and_missing_keys(spark):
+    inf = float("inf")
+    series = {
+        "signs": [-8.0, -2.5, -2.4, 0.0, 0.0, 1e-9, 3.0, 3.0, 1e12],
+        "ties": [2.0] * 7 + [1.0],
+        "one": [5.5],
+        "ends": [-inf, -1.0, 1.0, inf],
+        None: [4.0, 1.0, 3.0, 2.0],
+    }
+    rows = [(k, v) for k, vals in series.items() for v in vals]
+    rows += [("signs", None), ("signs", float("nan")), ("empty", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: tuple(r)[1:] for r in quartiles_grouped(df, ["k"], "v").collect()}
+    quartiles = (0.25, 0.5, 0.75)
+    assert got == {k: (len(vals), *(exact_rank_window(vals, p)[1] for p in quartiles))
+                   for k, vals in series.items()}
+    every = [v for vals in series.values() for v in vals]
+    assert tuple(quartiles_global(df, "v").first()) == (
+        len(every), *(exact_rank_window(every, p)[1] for p in quartiles))
+    assert tuple(quartiles_global(df.where("k = 'empty'"), "v").first()) == (0, None, None, None)
