@@ -64,6 +64,9 @@ def test_database_append_skips_present_keys(spark):
     assert jdbc.append_new_rows_jdbc(rows, url, "t_stats", ["aggr_dt", "k"], opts).count() == 0
     back = jdbc.read_jdbc(spark, url, opts, table="t_stats")
     assert back.count() == 2
+    next_day = spark.createDataFrame([(dt.date(2026, 10, 1), "c", 1.0)], rows.schema)
+    written = jdbc.append_new_rows_jdbc(rows.union(next_day), url, "t_stats", ["aggr_dt", "k"], opts)
+    assert [r.aggr_dt for r in written.collect()] == [dt.date(2026, 10, 1)] and back.count() == 3
 
 
 def test_backfill_resumes_without_repeating(spark, tmp_dir):
