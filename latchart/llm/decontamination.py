@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latchart.llm.rejection import with_text_hash, without_rows
 from latchart.llm.staging import staged
 
 SHINGLE_WORDS = 5
@@ -54,6 +55,24 @@ def weighted_similarity(left: Column, right: Column) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+def _close_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Windows at least 75% like an item, with all columns of `docs` but the text."""
+    row = [x for x in docs.columns if x != "text"]
+    items = _with_shingles(items.select("item_id", "text").distinct()).withColumnRenamed("shingles", "wanted")
+    items = staged(items.withColumn("mark", fingerprint(F.col("wanted"))))
+    index = items.select("item_id", F.posexplode("wanted").alias("at", "shingle"))
+    if index.limit(BROADCAST_SHINGLES + 1).count() <= BROADCAST_SHINGLES:
+        index = F.broadcast(index)
+    found = _with_shingles(docs).select(*row, "shingles", F.posexplode_outer("shingles").alias("place", "shingle")).join(index, "shingle")
+    # The window on the diagonal of the shared shingle; it is cut to the item's length once that is known.
+    start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
+    lengths = items.select("item_id", F.size("wanted").alias("length"), "wanted", "mark")
+    windows = found.select(*row, "item_id", start.alias("first_word"), "shingles").join(lengths.select("item_id", "length"), "item_id")
+    windows = windows.select(*row, "item_id", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("window")).distinct()
+    close = windows.join(lengths, "item_id").where(F.bit_count(fingerprint(F.col("window")).bitwiseXOR(F.col("mark"))) <= RADIUS)
+    return close.withColumn("similarity", weighted_similarity(F.col("window"), F.col("wanted"))).where(F.col("similarity") >= SIMILARITY)
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item, exactly or at least 75% alike.
 
@@ -65,19 +84,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     Texts that are null or have fewer than five words match nothing.  Rows that
     share an id are judged together and give one row for each item.
     """
-    items = _with_shingles(items.select("item_id", "text").distinct()).withColumnRenamed("shingles", "wanted")
-    items = staged(items.withColumn("mark", fingerprint(F.col("wanted"))))
-    index = items.select("item_id", F.posexplode("wanted").alias("at", "shingle"))
-    if index.limit(BROADCAST_SHINGLES + 1).count() <= BROADCAST_SHINGLES:
-        index = F.broadcast(index)
-    found = _with_shingles(docs.select("doc_id", "text")).select("doc_id", "shingles", F.posexplode_outer("shingles").alias("place", "shingle")).join(index, "shingle")
-    # The window on the diagonal of the shared shingle; it is cut to the item's length once that is known.
-    start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
-    lengths = items.select("item_id", F.size("wanted").alias("length"), "wanted", "mark")
-    windows = found.select("doc_id", "item_id", start.alias("first_word"), "shingles").join(lengths.select("item_id", "length"), "item_id")
-    windows = windows.select("doc_id", "item_id", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("window")).distinct()
-    close = windows.join(lengths, "item_id").where(F.bit_count(fingerprint(F.col("window")).bitwiseXOR(F.col("mark"))) <= RADIUS)
-    close = close.withColumn("similarity", weighted_similarity(F.col("window"), F.col("wanted"))).where(F.col("similarity") >= SIMILARITY)
+    close = _close_windows(docs.select("doc_id", "text"), items)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), F.size("window").alias("n"))).alias("best")
     return close.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.before")).alias("first_word"), (F.col("best.n") + SHINGLE_WORDS - 1).alias("n_words")
@@ -86,8 +93,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_leaking_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """`docs` without the documents that hold a benchmark item."""
-    leaking = benchmark_leaks(docs, items).select(F.col("doc_id").alias("_leaking")).distinct()
-    return docs.join(leaking, F.col("doc_id").eqNullSafe(F.col("_leaking")), "left_anti")
+    return without_rows(docs, _close_windows(with_text_hash(docs), items))
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchart.llm.components import components
+from latchart.llm.rejection import with_text_hash, without_rows
 from latchart.llm.staging import staged
 from latchart.llm.texts import mixed, shingle_hashes, slice_words, text_slices
 
@@ -74,8 +75,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i, row in zip(full, _bands(min_max_signature(np.concatenate([some[i] for i in full]), bounds)), strict=True):
                     bands[i] = row
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, len(some)), pa.array(sizes), pa.array([_set_key(x) for x in some]), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "key", "bands"],
+                [*(batch.column(x).slice(first, len(some)) for x in (0, 2)), pa.array(sizes), pa.array([_set_key(x) for x in some]), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "key", "bands"],
             )
 
 
@@ -158,6 +159,20 @@ def _links(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     return near.union(staged(rest))
 
 
+def _judged(docs: DataFrame) -> DataFrame:
+    """The near-duplicate group of each row, with its text_hash."""
+    docs = with_text_hash(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    sketches = staged(docs.mapInArrow(_sketches, "doc_id long, text_hash long, n_shingles long, key long, bands array<long>"))
+    groups = components(_links(docs, sketches)).withColumnRenamed("node", "key")
+    rows = sketches.select("doc_id", "text_hash", "n_shingles", "key").join(groups, "key", "left")
+    # An empty set links with nothing: each such document is its own group.
+    blank = rows.where("n_shingles = 0").select("doc_id", "text_hash", "n_shingles", F.col("doc_id").alias("component_id"))
+    rows = rows.where("n_shingles > 0").select("doc_id", "text_hash", "n_shingles", F.coalesce("component", "key").alias("group"))
+    smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    rows = rows.join(smallest, "group").select("doc_id", "text_hash", "n_shingles", "component_id").union(blank)
+    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Groups of documents whose word-shingle sets are at least 75% alike.
 
@@ -171,22 +186,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     never names a group while another member has an id; a group without any id
     has a null component_id and keeps all its rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = staged(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, key long, bands array<long>"))
-    groups = components(_links(docs, sketches)).withColumnRenamed("node", "key")
-    rows = sketches.select("doc_id", "n_shingles", "key").join(groups, "key", "left")
-    # An empty set links with nothing: each such document is its own group.
-    blank = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    rows = rows.where("n_shingles > 0").select("doc_id", "n_shingles", F.coalesce("component", "key").alias("group"))
-    smallest = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    rows = rows.join(smallest, "group").select("doc_id", "n_shingles", "component_id").union(blank)
-    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _judged(docs).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """`docs` with one document of each near-duplicate group: the one with the smallest doc_id."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    return without_rows(docs, _judged(docs).where("not kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

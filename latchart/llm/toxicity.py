@@ -17,6 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latchart.llm.rejection import with_text_hash, without_rows
 from latchart.llm.staging import staged
 from latchart.llm.texts import TextSlice, range_hashes, slice_words, text_slices
 
@@ -99,34 +100,23 @@ def _features(lexicon: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), *map(pa.array, of_slice(part))], ["doc_id", *FEATURES])
+                yield pa.RecordBatch.from_arrays([*(batch.column(x).slice(part.first, len(part)) for x in (0, 2)), *map(pa.array, of_slice(part))], ["doc_id", "text_hash", *FEATURES])
 
     return run
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
-    """A score from 0 to 1 for each text; higher means likelier toxic.
-
-    `docs` has doc_id and text; `labels` has doc_id and toxic (0 or 1).  Other
-    columns are ignored.  Rows whose crc32(doc_id) is divisible by `folds` are
-    held out: their labels are never used.  One fold of the rest calibrates, the
-    others train.  Returns doc_id, held_out, score and predicted (0 or 1).
-
-    Null and empty texts are scored like any other.  A null doc_id counts as
-    held out.  Of several labels of a document the highest holds.  Where the
-    training labels lack one of the classes, every score is the share of toxic
-    ones, 0 without labels.
-    """
+def _judged(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """The toxicity score of each row, with its text_hash."""
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = with_text_hash(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
     labels = labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("long").alias("toxic"))
     labels = labels.withColumn("fold", fold).where("fold > 0")
     share = min(1.0, TRAINING_ROWS / max(1, labels.count()))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     training = docs.join(labels, "doc_id").where("fold > 1")
-    rows = staged(docs.mapInArrow(_features(learned_lexicon(training)), "doc_id long, " + ", ".join(f"{x} double" for x in FEATURES)))
+    rows = staged(docs.mapInArrow(_features(learned_lexicon(training)), "doc_id long, text_hash long, " + ", ".join(f"{x} double" for x in FEATURES)))
     rows = rows.withColumn("fold", fold)
-    result = ("doc_id", (F.col("fold") == 0).alias("held_out"), "score", (F.col("score") >= REJECTED_FROM).cast("int").alias("predicted"))
+    result = ("doc_id", "text_hash", (F.col("fold") == 0).alias("held_out"), "score", (F.col("score") >= REJECTED_FROM).cast("int").alias("predicted"))
 
     known = staged(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.drop("fold").join(labels, "doc_id")))
     classes = {x.toxic: x.n for x in known.where("fold > 1").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -135,17 +125,32 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataF
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=3).fit(known.where("fold > 1").coalesce(2))
     held = known.where("fold = 1")
     margin = vector_to_array("probability")[1].alias("margin")
-    scored = trees.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)).select("doc_id", "fold", margin)
+    scored = trees.transform(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)).select("doc_id", "text_hash", "fold", margin)
     if not held.where("toxic = 1").limit(1).count() or not held.where("toxic = 0").limit(1).count():
         return scored.withColumn("score", F.col("margin")).select(*result)
     calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="score").fit(trees.transform(held).select(F.col("toxic").cast("double"), margin))
     return calibration.transform(scored).select(*result)
 
 
+def toxicity_scores(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
+    """A score from 0 to 1 for each text; higher means likelier toxic.
+
+    `docs` has doc_id and text; `labels` has doc_id and toxic (0 or 1).  Other
+    columns are ignored.  Rows whose crc32(doc_id) is divisible by `folds` are
+    held out: their labels are never used.  One fold of the rest calibrates, the
+    others train.  Returns doc_id, held_out, score and predicted (0 or 1).
+
+    Null and empty texts are scored like any other.  A null doc_id counts as
+    held out.  Of several labels of a document the highest holds.  Where the
+    training labels lack one of the classes, every score is the share of toxic
+    ones, 0 without labels.
+    """
+    return _judged(docs, labels, folds).drop("text_hash")
+
+
 def drop_toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`docs` without those predicted to be toxic."""
-    toxic = toxicity_scores(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_toxic")).distinct()
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("_toxic")), "left_anti")
+    return without_rows(docs, _judged(docs, labels).where("predicted = 1"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
