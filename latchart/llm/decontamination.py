@@ -64,11 +64,11 @@ def _close_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     if index.limit(BROADCAST_SHINGLES + 1).count() <= BROADCAST_SHINGLES:
         index = F.broadcast(index)
     found = _with_shingles(docs).select(*row, "shingles", F.posexplode_outer("shingles").alias("place", "shingle")).join(index, "shingle")
-    # The window on the diagonal of the shared shingle; it is cut to the item's length once that is known.
-    start = F.greatest(F.col("place") - F.col("at"), F.lit(0))
+    # The window on the diagonal of the shared shingle, without what would lie before the text; it is cut to the item's length once that is known.
+    start = F.col("place") - F.col("at")
     lengths = items.select("item_id", F.size("wanted").alias("length"), "wanted", "mark")
-    windows = found.select(*row, "item_id", start.alias("first_word"), "shingles").join(lengths.select("item_id", "length"), "item_id")
-    windows = windows.select(*row, "item_id", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length")).alias("window")).distinct()
+    windows = found.select(*row, "item_id", F.greatest(start, F.lit(0)).alias("first_word"), F.least(start, F.lit(0)).alias("clipped"), "shingles").join(lengths.select("item_id", "length"), "item_id")
+    windows = windows.select(*row, "item_id", "first_word", F.slice("shingles", F.col("first_word") + 1, F.col("length") + F.col("clipped")).alias("window")).distinct()
     close = windows.join(lengths, "item_id").where(F.bit_count(fingerprint(F.col("window")).bitwiseXOR(F.col("mark"))) <= RADIUS)
     return close.withColumn("similarity", weighted_similarity(F.col("window"), F.col("wanted"))).where(F.col("similarity") >= SIMILARITY)
 
