@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latchart.llm.ordered import uniform, with_position
@@ -50,7 +50,10 @@ def shuffle_to_shards(rows: DataFrame, identity: list[Column], shards: int = SHA
 
     Shard sizes differ by one row at most.  `identity` gives the columns that
     tell rows apart; only rows equal in them may swap places between reruns.
+    Equal rows are numbered first, so that each is placed on its own.
     """
+    rows = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*identity).orderBy(F.lit(0))))
+    identity = [*identity, F.col("_copy")]
     order = uniform(*identity, seed=seed)
     blocked = rows.withColumns({"_block": F.pmod(F.xxhash64(F.lit(seed + 1), *identity), F.lit(BLOCKS)), "_order": order, "_again": uniform(*identity, seed=seed + 2)})
     found = {x["_block"]: x["n"] for x in blocked.groupBy("_block").agg(F.count("*").alias("n")).collect()}  # BLOCKS rows at most
@@ -60,7 +63,7 @@ def shuffle_to_shards(rows: DataFrame, identity: list[Column], shards: int = SHA
     placed = with_position(blocked, "_block", "_order", "_place")
     mine = F.get(ends, F.col("_block").cast("int"))
     shard = F.size(F.filter(mine, lambda end: end <= F.col("_place"))).cast("int")
-    return with_position(placed.withColumn("shard", shard), "shard", "_again", "slot").drop("_block", "_order", "_again", "_place")
+    return with_position(placed.withColumn("shard", shard), "shard", "_again", "slot").drop("_copy", "_block", "_order", "_again", "_place")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
