@@ -23,12 +23,23 @@ SEED = 977
 
 
 def _drawn(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
-    """How many of `taken` rows are good; beyond a billion rows by the normal law, whose error is then far below one in a million."""
-    if good + bad < 10**9:
-        return int(rng.hypergeometric(good, bad, taken))
-    share, total = good / (good + bad), good + bad
-    spread = (taken * share * (1 - share) * (total - taken) / (total - 1)) ** 0.5
-    return int(np.clip(round(rng.normal(taken * share, spread)), max(0, taken - bad), min(good, taken)))
+    """How many of `taken` rows are good: a hypergeometric number, for totals of any size.
+
+    The probabilities follow from their ratios around the likeliest number.
+    Beyond 12 deviations they are below the steps of a random number.
+    """
+    low, high = max(0, taken - bad), min(good, taken)
+    total = good + bad
+    if low == high:
+        return low
+    middle = min(max((taken + 1) * (good + 1) // (total + 2), low), high)
+    reach = 40 + int(12 * (taken * (good / total) * (bad / total) * ((total - taken) / (total - 1))) ** 0.5)
+    first, last = max(low, middle - reach), min(high, middle + reach)
+    at = np.arange(first, last, dtype=np.float64)
+    steps = np.log((good - at) / (at + 1)) + np.log((taken - at) / (bad - taken + at + 1))
+    chances = np.r_[0, np.cumsum(steps)]
+    sums = np.cumsum(np.exp(chances - chances.max()))
+    return first + int(np.searchsorted(sums, rng.random() * sums[-1], "right"))
 
 
 def communication_matrix(blocks: list[int], shards: list[int], seed: int) -> list[list[int]]:
