@@ -93,20 +93,32 @@ def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bo
     return mixed((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
 
 
-def word_ranges(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """Where the words of a slice start and end."""
-    inside = np.zeros(len(part.data) + 1, bool)
-    np.logical_and(part.data != 32, (part.data - np.uint8(9)) > 4, out=inside[:-1])
+def ranges_inside(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of marked bytes start and end; a run also ends where its document does."""
+    inside = np.r_[inside, False]
     begins, ends = inside.copy(), np.zeros(len(inside), bool)
     begins[1:] &= ~inside[:-1]
     ends[1:] = inside[:-1] & ~inside[1:]
-    # A word also ends where its document does, even if the next one begins without a space.
-    cuts = part.bounds[1:-1]
+    cuts = bounds[1:-1]
     cuts = cuts[(cuts > 0) & inside[cuts - 1] & inside[cuts]]
     begins[cuts] = ends[cuts] = True
     return np.flatnonzero(begins), np.flatnonzero(ends)
 
 
+def word_ranges(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a slice start and end."""
+    return ranges_inside((part.data != 32) & ((part.data - np.uint8(9)) > 4), part.bounds)
+
+
+def letter_ranges(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of the letters A to Z, a to z and U+00C0 to U+00FF start and end."""
+    # In UTF-8 these letters beyond ASCII are the byte C3 and one more.
+    wide = part.data == 0xC3
+    inside = ((part.data | np.uint8(32)) - np.uint8(97) < 26) | wide
+    inside[1:] |= wide[:-1]
+    return ranges_inside(inside, part.bounds)
+
+
 def slice_words(part: TextSlice, lower: bool = False) -> Words:
     """The words of a slice; `lower` makes the hashes ignore the case of A to Z."""
     start, end = word_ranges(part)
