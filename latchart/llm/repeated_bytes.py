@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latchart.llm.repeats import BLOCK_BYTES as TEXT_BLOCK_BYTES
-from latchart.llm.repeats import SETTLED_GROUPS, Findings, doc_key, firsts, from_planes, group_rows, planes, text_blocks, to_blocks
+from latchart.llm.repeats import Findings, doc_key, firsts, from_planes, group_rows, planes, text_blocks, to_blocks
 from latchart.llm.staging import staged
 from latchart.llm.texts import range_hashes, text_slices
 
@@ -28,6 +28,8 @@ PASSAGE_BYTES = 100
 SEED_BYTES = 32
 #: Text bytes whose samples meet in one group.
 GROUP_BYTES = 64 << 20
+#: Single windows that meet in one group, and that are packed together.
+GROUP_WINDOWS = 1 << 20
 #: Text bytes whose samples are packed together, and the most handled at once of one long text.
 BLOCK_BYTES = 8 << 20
 CHUNK_BYTES = 2 << 20
@@ -96,9 +98,7 @@ def _single_windows(texts: pa.Table, findings: Findings) -> Iterator[tuple[np.nd
             for i, number in enumerate(docs[part.first : part.first + len(part)]):
                 starts, counts, states = findings.of(number)
                 starts, counts = starts[states == OPEN].astype(np.int64), counts[states == OPEN].astype(np.int64)
-                # Rows that share an id may have a shorter text than the one a sample came from.
-                starts = np.repeat(starts - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum()) if len(starts) else starts
-                starts = starts[starts + PASSAGE_BYTES <= part.bounds[i + 1] - part.bounds[i]]
+                starts = np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
                 begin.append(starts + part.bounds[i])
                 doc.append(np.full(len(starts), number))
             begin, doc = np.concatenate(begin), np.concatenate(doc)
@@ -115,7 +115,7 @@ def _packed(parts: list[tuple[np.ndarray, ...]], groups: int, turn: int) -> Iter
     seed, context, doc, start, count, group = (x[order] for x in (seed, context, doc, start, count, group))
     new = firsts(seed, context)
     old, new = np.flatnonzero(~new), np.flatnonzero(new)
-    for g, at in [(-1 - turn % SETTLED_GROUPS, old), *((g, new[rows]) for g, rows in group_rows(group[new]))]:
+    for g, at in [(-1 - turn % groups, old), *((g, new[rows]) for g, rows in group_rows(group[new]))]:
         docs, owner = np.unique(doc[at], return_inverse=True)
         fields = {"seed": np.diff(seed[at], prepend=np.uint64(0)), "context": context[at], "owner": owner, "start": start[at], "count": count[at]}
         if g < 0:
@@ -129,7 +129,7 @@ def _all_samples(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         parts, held, turn = [], 0, 0
         for batch in batches:
             docs = batch.column(0).to_numpy()
-            turn += int(docs[0] % SETTLED_GROUPS) if len(docs) else 0
+            turn += int(docs[0] % groups) if len(docs) else 0
             for size, (seed, context, owner, start, count) in _sampled(batch):
                 parts.append((seed, context, docs[owner], start, count))
                 held += size
@@ -145,9 +145,15 @@ def _all_samples(groups: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 def _open_windows(groups: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(texts: pa.Table, packed: pa.Table) -> pa.Table:
         findings = Findings(packed, **_FOUND)
-        parts = list(_single_windows(texts, findings)) if (findings.columns["state"] == OPEN).any() else []
+        found, parts, held = [], [], 0
         turn = texts.column("block")[0].as_py() if len(texts) else 0
-        return pa.Table.from_batches(_packed(parts, groups, turn) if parts else [], _PACKED)
+        for part in _single_windows(texts, findings) if (findings.columns["state"] == OPEN).any() else ():
+            parts.append(part)
+            held += len(part[0])
+            if held >= GROUP_WINDOWS:
+                found.extend(_packed(parts, groups, turn))
+                parts, held, turn = [], 0, turn + 1
+        return pa.Table.from_batches([*found, *(_packed(parts, groups, turn) if parts else ())], _PACKED)
 
     return run
 
@@ -169,8 +175,10 @@ def _judged(group: pa.Table, blocks: int) -> pa.Table:
         contexts = np.repeat(np.add.reduceat(new.astype(np.int64), begin), np.diff(np.r_[begin, len(seed)]))
         state = np.where(~new, REPEATED, np.where(contexts > 1, OPEN, NEW)).astype(np.int8)
     keep = state != NEW
-    values = {"start": start, "count": count, "state": state}
-    return to_blocks(doc[keep], blocks, **{name: values[name][keep].astype(kind) for name, kind in _FOUND.items()})
+    doc, values = doc[keep], {"start": start[keep], "count": count[keep], "state": state[keep]}
+    table = to_blocks(doc, blocks, **{name: values[name].astype(kind) for name, kind in _FOUND.items()})
+    open_windows = np.bincount(np.unique(doc % blocks, return_inverse=True)[1], values["count"] * (values["state"] == OPEN), len(table))
+    return table.append_column("windows", pa.array(open_windows.astype(np.int64)))
 
 
 def _cut(texts: pa.Table, packed: pa.Table) -> pa.Table:
@@ -197,6 +205,13 @@ def _cut(texts: pa.Table, packed: pa.Table) -> pa.Table:
     return pa.Table.from_batches(cut, _KEPT)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """`rows` with a number in `doc` that no other row has; where ids repeat, rows are numbered in their order."""
+    if rows.groupBy("doc").count().where("count > 1").isEmpty():
+        return rows
+    return staged(rows.orderBy("doc", F.xxhash64("text")).withColumn("doc", F.monotonically_increasing_id()))
+
+
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Texts, as UTF-8, without every 100-byte passage that starts earlier in the corpus.
 
@@ -206,19 +221,19 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     may split a character) for each row.  Passages are judged on the input.
 
     Null texts are empty.  A null doc_id counts as larger than every other.
-    Rows that share a doc_id are told apart by position only: where they hold
-    the same passage at the same place, each keeps it.
+    Rows that share a doc_id, or have none, are separate documents in the order
+    of their text hashes, so that the first of equal texts stays.
     """
-    rows = docs.select(doc_key().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = _numbered(docs.select(doc_key().alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), "text"))
     blocks = text_blocks(rows)
-    groups = 1 + blocks * TEXT_BLOCK_BYTES // GROUP_BYTES
-    found = "block long, docs binary, " + ", ".join(f"{x} binary" for x in _FOUND)
+    found = "block long, docs binary, " + ", ".join(f"{x} binary" for x in _FOUND) + ", windows long"
 
     def judge(entries: DataFrame) -> DataFrame:
         return staged(entries.groupBy("group").applyInArrow(lambda group: _judged(group, blocks), found))
 
     texts = rows.withColumn("block", F.pmod("doc", F.lit(blocks)))
-    samples = judge(rows.select("doc", "text").mapInArrow(_all_samples(groups), _BLOCK))
+    samples = judge(rows.select("doc", "text").mapInArrow(_all_samples(1 + blocks * TEXT_BLOCK_BYTES // GROUP_BYTES), _BLOCK))
+    groups = 1 + (samples.agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS
     windows = judge(texts.groupBy("block").cogroup(samples.groupBy("block")).applyInArrow(_open_windows(groups), _BLOCK))
     known = samples.union(windows)
     return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchart.llm.repeats import SETTLED_GROUPS, Findings, doc_key, firsts, from_planes, group_rows, planes, text_blocks, to_blocks
+from latchart.llm.repeats import Findings, doc_key, firsts, from_planes, group_rows, planes, text_blocks, to_blocks
 from latchart.llm.staging import staged
 from latchart.llm.texts import TextSlice, Words, shingle_hashes, slice_words, text_slices
 
@@ -70,6 +70,8 @@ def suffix_groups(counts: np.ndarray, most: int = GROUP_SUFFIXES) -> np.ndarray:
 
 
 def _suffixes(groups: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    number = max(1, int(groups.max()) + 1)
+
     def windows_of(part: TextSlice, docs: np.ndarray) -> tuple[np.ndarray, ...]:
         words = slice_words(part)
         at, owner = _windows(words)
@@ -90,7 +92,7 @@ def _suffixes(groups: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         group, digest, doc = group[once], digest[once], doc[once]
         settled = ~firsts(group, digest)
         docs, place = np.unique(doc, return_inverse=True)
-        rows = [(-1 - turn % SETTLED_GROUPS, np.flatnonzero(settled))]
+        rows = [(-1 - turn % number, np.flatnonzero(settled))]
         first = np.flatnonzero(~settled)
         rows += [(g, first[at]) for g, at in group_rows(group[first])]
         for g, at in rows:
@@ -105,7 +107,7 @@ def _suffixes(groups: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         parts, held, turn = [], 0, 0
         for batch in batches:
             docs = batch.column(0).to_numpy()
-            turn += int(docs[0] % SETTLED_GROUPS) if len(docs) else 0
+            turn += int(docs[0] % number) if len(docs) else 0
             for part in text_slices(batch.column(1)):
                 parts.append(windows_of(part, docs))
                 held += len(part.data)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 #: Text bytes of the documents whose findings are gathered together.
 BLOCK_BYTES = 16 << 20
-#: Rows already settled in their block only pass through; they are spread over this many groups.
-SETTLED_GROUPS = 64
 #: Sorts documents without an id after all others.
 NO_ID = 2**63 - 1
 
