@@ -81,9 +81,25 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """`docs` with all columns and their `shard` and `slot`.
 
     Null texts and ids count as values of their own; repeated rows are separate
-    rows and are placed independently of each other's number.
+    rows and are placed independently of each other's number.  Columns of
+    `docs` named shard or slot return as input_shard and input_slot.
+
+    Places are drawn for ids and text hashes; the texts move once, to meet them.
     """
-    return shuffle_to_shards(docs, [F.col("doc_id"), F.xxhash64("text")], shards)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    placed = shuffle_to_shards(docs.select(key), [F.col("key")], shards)
+    places = placed.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
+    rows = docs.select(key, F.struct(*(docs[x].alias(_free_name(x, docs.columns)) for x in docs.columns)).alias("row")).join(places, "key")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    return rows.select("row", F.get("places", copy - 1).alias("place")).select("row.*", "place.*")
+
+
+def _free_name(column: str, taken: list[str]) -> str:
+    """`column`, or a new name for it where it is one of a result."""
+    if column.lower() in ("shard", "slot"):
+        while column in taken or column.lower() in ("shard", "slot"):
+            column = f"input_{column}"
+    return column
 
 
 def documents_in_shards(spark: SparkSession, data_dir: str) -> DataFrame:
