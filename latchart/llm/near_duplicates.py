@@ -190,8 +190,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """`docs` with one document of each near-duplicate group: the one with the smallest doc_id."""
-    return without_rows(docs, _judged(docs).where("not kept"))
+    """`docs` with one document of each near-duplicate group: the one with the smallest doc_id.
+
+    Of rows that are equal in doc_id and text one stays, also where they have no id.
+    """
+    kept = without_rows(docs, _judged(docs).where("not kept"))
+    # Texts are only moved to meet their copies where there are any.
+    if docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

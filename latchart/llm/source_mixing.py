@@ -46,38 +46,36 @@ def mix_sources(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     `docs` has doc_id, text and source; `labels` has doc_id and quality (0 or
     1), which sets sampling weights.  Other columns are ignored.  Returns for
-    each row of `docs`: doc_id, source, size (words), source_size, target (words
-    wanted of its source), copies and taken (copies times size).  The last
+    each row of `docs`: doc_id, text_hash, source, size (words), source_size, target
+    (words wanted of its source), copies and taken (copies times size).  The last
     sampled document is taken if that brings its source nearer to the target.
 
     Null texts have size 0; null sources form one source, in the last place.
-    Rows that agree in doc_id, source and size are treated alike.  Reruns agree.
+    Rows that agree in doc_id, source and text are treated alike.  Reruns agree.
     """
     quality = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rate = F.when(F.col("quality") > 0, QUALITY_WEIGHTS["good"]).when(F.col("quality") == 0, QUALITY_WEIGHTS["poor"]).otherwise(QUALITY_WEIGHTS["unlabelled"])
-    rows = docs.select("doc_id", "source", size.alias("size")).join(quality, "doc_id", "left")
-    key = -F.log(uniform("doc_id", "size", seed=SEED)) / rate
-    rows = staged(rows.select("doc_id", "source", "size", (1 - F.exp(-key)).alias("draw")))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", size.alias("size")).join(quality, "doc_id", "left")
+    key = -F.log(uniform("doc_id", "text_hash", seed=SEED)) / rate
+    rows = staged(rows.select("doc_id", "text_hash", "source", "size", (1 - F.exp(-key)).alias("draw")))
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))).withColumnRenamed("source", "_source")
-    rows = with_running_total(rows, "source", "draw", "size", "drawn", ties=("doc_id", "size"))
+    rows = with_running_total(rows, "source", "draw", "size", "drawn", ties=("doc_id", "text_hash"))
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("_source")))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(1))
     sampled = F.col("drawn") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     rows = rows.withColumn("copies", (epochs + sampled.cast("int")).cast("int"))
-    return rows.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return rows.select("doc_id", "text_hash", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` as often as the mix takes them, with their columns unchanged.
 
-    Rows with the same doc_id and source are taken equally often.
+    Equal rows are taken equally often.
     """
-    taken = mix_sources(docs, labels).where("copies > 0").groupBy("doc_id", "source").agg(F.max("copies").alias("_copies"))
-    taken = taken.select(F.col("doc_id").alias("_doc_id"), F.col("source").alias("_source"), "_copies")
-    same = docs["doc_id"].eqNullSafe(taken["_doc_id"]) & docs["source"].eqNullSafe(taken["_source"])
-    rows = docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return rows.select(*(docs[x] for x in docs.columns))
+    taken = mix_sources(docs, labels).where("copies > 0").groupBy(F.struct("doc_id", "text_hash", "source").alias("key")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "source").alias("key"), F.struct("*").alias("row"))
+    return rows.join(taken, "key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def documents_mix(spark: SparkSession, data_dir: str) -> DataFrame:

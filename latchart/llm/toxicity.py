@@ -90,6 +90,8 @@ def _features(lexicon: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
         odd = ((data >= 48) & (data <= 57)) | np.isin(data, np.frombuffer(b"@$*_", np.uint8))
         inner = np.zeros(len(data), bool)
         inner[1:-1] = odd[1:-1] & letter[:-2] & letter[2:]
+        edges = np.r_[part.bounds[:-1], part.bounds[1:] - 1]
+        inner[edges[(edges >= 0) & (edges < len(data))]] = False
         n_words = np.diff(words.bounds)
         capitals = _share(upper, part.bounds) / np.maximum(_share(letter, part.bounds), 1e-9)
         return [
