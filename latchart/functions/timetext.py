@@ -26,7 +26,7 @@ def parse_compact_minutes(col) -> Column:
         F.substring(c, 7, 2), F.lit(" "), F.substring(c, 9, 2), F.lit(":"),
         F.substring(c, 11, 2), F.lit(":00"),
     )
-    return F.when(c.rlike(r"^[0-9]{12}$"), iso.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(r"^[0-9]{12}\z"), iso.try_cast("timestamp_ntz"))
 
 
 def parse_timestamps(col, strict: bool = False) -> Column:
@@ -39,7 +39,7 @@ def parse_timestamps(col, strict: bool = False) -> Column:
     if strict:
         return F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss"))
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         c.try_cast("timestamp_ntz"),
     )
 
