@@ -73,7 +73,7 @@ def run_daily_job(spark: SparkSession, day, export_paths: str | Sequence[str],
     # The export carries no receipt time per row; the file's landing time stands in.
     batch = read_export_drop_malformed(spark, export_paths, with_time=True)
     complete = clean_log(batch)
-    archive_by_date(complete.select(*PAGE_LOAD_COLUMNS), archive_path)
+    archive_by_date(complete.select(*PAGE_LOAD_COLUMNS), archive_path, days=[d])
     counts = {"archive": _rows_in_partition(spark, archive_path, "log_date", d)}
 
     archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
@@ -116,7 +116,7 @@ def backfill_limits(log: DataFrame, first_day, last_day, output_path: str, progr
         if d in done:
             continue
         rows = limits_rows(slice_until(log, d), d, months)
-        write_partitions(rows, output_path, "aggr_dt")
+        write_partitions(rows, output_path, "aggr_dt", [d])
         spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(progress_path)
     return spark.read.schema(LIMITS_SCHEMA).parquet(output_path).select(*LIMITS_COLUMNS)
 
@@ -133,12 +133,12 @@ def merge_limits(log: DataFrame, as_of_dates: Sequence, store_path: str,
 def store_screen_stats(log: DataFrame, as_of, stats_path: str, months: int = 3) -> int:
     """Statistics of run date `as_of` written to the statistics table; returns its rows."""
     d = to_date(as_of)
-    write_partitions(loading_stats(slice_until(log, d), d, months), stats_path, "aggr_dt")
+    write_partitions(loading_stats(slice_until(log, d), d, months), stats_path, "aggr_dt", [d])
     return _rows_in_partition(log.sparkSession, stats_path, "aggr_dt", d)
 
 
 def store_control_limits(log: DataFrame, as_of, limits_path: str, months: int = 3) -> int:
     """Trial and revised limits of run date `as_of` written to the limits table; returns its rows."""
     d = to_date(as_of)
-    write_partitions(limits_rows(slice_until(log, d), d, months), limits_path, "aggr_dt")
+    write_partitions(limits_rows(slice_until(log, d), d, months), limits_path, "aggr_dt", [d])
     return _rows_in_partition(log.sparkSession, limits_path, "aggr_dt", d)

@@ -13,7 +13,8 @@ from latchart.plans.tables import read_table
 from latchart.schema import KEYS
 
 #: The characters with the Unicode property White_Space.
-WHITE_SPACE = re.compile(r"[\u0009-\u000D \u0085   -     　]+")
+WHITE_SPACE_CODES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = re.compile("[" + "".join(map(chr, WHITE_SPACE_CODES)) + "]+")
 
 
 def standard_name(name: str) -> str:

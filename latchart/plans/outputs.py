@@ -18,7 +18,7 @@ from latchart.sinks.files import write_partitions
 
 def append_run(rows: DataFrame, day, table_path: str) -> DataFrame:
     """`rows` of run date `day` written to the table at `table_path`, read back from it."""
-    write_partitions(rows, table_path, "aggr_dt")
+    write_partitions(rows, table_path, "aggr_dt", [day])
     table = rows.sparkSession.read.schema(rows.schema).parquet(table_path)
     return table.where(F.col("aggr_dt") == F.lit(day)).select(*rows.columns)
 

@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from latchart.session import checkpointed
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions of `path` present in `df`; other partitions stay as they are."""
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {x.getPath().getName() for x in fs.listStatus(path)} if fs.exists(path) else set()
+
+
+def write_partitions(df: DataFrame, path: str, partition_col: str, values: Iterable[object] = ()) -> None:
+    """Replace the partitions of `path` present in `df`; other partitions stay as they are.
+
+    `values` names partitions that `df` holds completely: one that gets no row
+    is overwritten with none, so a rerun never leaves rows of the run before.
+    """
+    spark = df.sparkSession
+    folders = {f"{path}/{partition_col}={value}" for value in values}
+    before = {folder: _files(spark, folder) for folder in folders}
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
+    for folder, files in before.items():
+        if files and _files(spark, folder) == files:
+            spark.createDataFrame([], df.drop(partition_col).schema).write.mode("overwrite").parquet(folder)
 
 
 def archive_by_date(df: DataFrame, path: str, time_col: str = "access_time",
-                    partition_col: str = "log_date") -> None:
+                    partition_col: str = "log_date", days: Iterable[object] = ()) -> None:
     """Land rows under `path` partitioned by the date of `time_col`.
 
-    Only the dates present in `df` are replaced, so writing the same rows twice
-    leaves the same folder and a later job reading a few dates prunes the rest.
-    Rows are clustered by date before writing, so each task writes few files;
-    adaptive execution splits a day that is too large for one task.
+    Only the dates present in `df` and the `days` named are replaced, so writing
+    the same rows twice leaves the same folder and a later job reading a few
+    dates prunes the rest.  Rows are clustered by date before writing, so each
+    task writes few files; adaptive execution splits a day that is too large for
+    one task.
     """
     dated = df.withColumn(partition_col, F.to_date(time_col))
-    write_partitions(dated.hint("rebalance", partition_col), path, partition_col)
+    write_partitions(dated.hint("rebalance", partition_col), path, partition_col, days)
 
 
 def merge_into_store(rows: DataFrame, path: str, keys: Sequence[str],

@@ -58,12 +58,14 @@ def test_bad_hours_across_midnight_are_one_incident(spark):
 
 
 def test_standard_names_are_final():
-    spaces = "\t\n\v\f\r \x85\xa0         　"
-    assert standard_name(f"{spaces}주문{spaces}Café{spaces}") == "주문 Café"
-    assert standard_name("한") == "한"
+    spaces = "".join(chr(x) for x in range(0x10000) if chr(x).isspace() and not 0x1C <= x <= 0x1F)
+    accent, zero_width = chr(0x301), chr(0x200B)
+    assert len(spaces) == 25
+    assert standard_name(f"{spaces}a{spaces}e{accent}{spaces}") == "a " + chr(0xE9)
+    assert standard_name(chr(0x1112) + chr(0x1161) + chr(0x11AB)) == chr(0xD55C)
     # Control characters and the zero-width space are no white space.
-    assert standard_name("\x1ca​b\x1f") == "\x1ca​b\x1f"
-    for name in ["a ́b", " ́a", "  x", spaces, ""]:
+    assert standard_name(chr(0x1C) + "a" + zero_width) == chr(0x1C) + "a" + zero_width
+    for name in [f"a {accent}b", f" {accent}a", spaces, ""]:
         assert standard_name(standard_name(name)) == standard_name(name)
 
 
