@@ -8,6 +8,7 @@ are not charted.  Consecutive runs of `n` rows form the subgroups.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,15 @@ from latchart.functions.rounding import r4
 from latchart.operators import charts
 from latchart.operators.cleaning import clean_log, slice_day, slice_months, to_date
 from latchart.operators.layouts import conform_plot
-from latchart.operators.subgroups import hour_bucket, series_subgroups
+from latchart.operators.subgroups import hour_bucket, number_rows, series_subgroups, subgroup_stats
 from latchart.plans.tables import read_table, resolve_as_of
 from latchart.session import materialize
 from latchart.schema import KEYS
 
 N = factors.LOG_SUBGROUP_SIZE
 MIN_ROWS = 100
+#: Subgroup sizes with a published factor.
+SIZES = range(2, 16)
 #: Subgroups on one page of a chart; their JSON stays below a million characters.
 PAGE_POINTS = 5000
 MONTHS = 3
@@ -68,6 +71,30 @@ def limits_rows(log: DataFrame, as_of, months: int = MONTHS, measure: str = "loa
         F.lit("X").alias("use_tp"), "ucl", "cl", "lcl", F.lit(n).cast("int").alias("group_size"))
 
 
+def limits_by_size(log: DataFrame, as_of, sizes: Sequence[int] = SIZES, months: int = MONTHS) -> DataFrame:
+    """Trial X-bar limits of every eligible screen for each subgroup size, with the subgroups outside them.
+
+    Rows are numbered once and grouped by all sizes in one pass; subgroups form
+    before the shuffle, which so carries about two rows for each access.  A size
+    without a published factor raises ValueError.
+    """
+    sizes = sorted(set(sizes))
+    a3 = F.element_at(F.create_map(*(F.lit(x) for n in sizes for x in (n, float(factors.xbar_s_factor(n))))), F.col("group_size"))
+    clean = clean_log(slice_months(log, as_of, months)).select(*KEYS, "access_time", "loading_time")
+    numbered = number_rows(clean, KEYS, ["access_time", "loading_time"], bucket=hour_bucket("access_time")).where(F.col("series_rows") >= MIN_ROWS)
+    sized = numbered.withColumn("group_size", F.explode(F.array(*map(F.lit, sizes))))
+    grouped = sized.withColumn("group_idx", F.floor((F.col("rn") - 1) / F.col("group_size")).cast("int"))
+    keys = [*KEYS, "group_size"]
+    phases = charts.xbar_phases(materialize(subgroup_stats(grouped, keys, "loading_time", None)), keys, a3)
+    return phases.select(*keys, "subgroups", F.col("trial_ucl").alias("ucl"), F.col("trial_cl").alias("cl"), F.col("trial_lcl").alias("lcl"), "out_subgroups")
+
+
+def limits_by_subgroup_size(spark: SparkSession, data_dir: str, as_of=None, months: int = MONTHS) -> DataFrame:
+    """Trial X-bar limits of each screen for every subgroup size from 2 to 15, to choose its chart's size."""
+    log = read_table(spark, data_dir, "page_loads")
+    return limits_by_size(log, resolve_as_of(log, as_of), months=months)
+
+
 def screen_xbar_limits(spark: SparkSession, data_dir: str, as_of=None,
                        months: int = MONTHS) -> DataFrame:
     """Trial and once-revised X-bar limits of loading time per screen (the limits table)."""

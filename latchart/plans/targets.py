@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from latchart.functions import factors
 from latchart.functions.rounding import r4
+from latchart.operators.charts import xbar_phases
 from latchart.operators.cleaning import clean_log, slice_months, to_date
 from latchart.operators.registry import MATCH_KEYS
+from latchart.operators.subgroups import series_subgroups
+from latchart.plans.charting import MIN_ROWS
 from latchart.plans.tables import read_table, resolve_as_of
+from latchart.session import checkpointed, materialize
 
 
 def standards_in_force(targets: DataFrame, as_of=None) -> DataFrame:
@@ -111,3 +115,29 @@ def limits_vs_standards(spark: SparkSession, data_dir: str, as_of=None, months:
     log = read_table(spark, data_dir, "page_loads")
     return limits_against_standards(read_table(spark, data_dir, "screen_targets"), log,
                                     resolve_as_of(log, as_of), months)
+
+
+DRAFTED_BY = "draft from in-control history"
+
+
+def draft_standards(log: DataFrame, standards_path: str, as_of, months: int = 3) -> DataFrame:
+    """Append a standard for each charted screen that has none to the table at `standards_path`.
+
+    Screens are told apart by chain, id and type, whatever their name.  The
+    draft takes mean and deviation from the revised X-bar chart at subgroup size
+    five; a screen without spread there gets none.  New ids follow the largest
+    one, with gaps, so that no task numbers all rows.  Returns the drafts; a
+    second run finds none to make.
+    """
+    spark, day, n = log.sparkSession, to_date(as_of), factors.LOG_SUBGROUP_SIZE
+    standards = spark.read.parquet(standards_path)
+    sub = materialize(series_subgroups(clean_log(slice_months(log, day, months)), MATCH_KEYS, "loading_time", n, MIN_ROWS))
+    charted = xbar_phases(sub, MATCH_KEYS, factors.A3_LOG).where("rev_sbar <> 0")
+    last = standards.agg(F.coalesce(F.max("target_id"), F.lit(0))).first()[0]
+    drafts = charted.join(standards, MATCH_KEYS, "left_anti").select(
+        (F.monotonically_increasing_id() + last + 1).alias("target_id"), *MATCH_KEYS, F.col("rev_cl").alias("target_mean"),
+        r4(F.col("rev_sbar") / F.lit(factors.C4_LOG)).alias("target_sd"), F.lit(n).alias("subgroup_size"), F.lit(day).alias("set_on"), F.lit(DRAFTED_BY).alias("approved_by"))
+    # The ids are fixed before they are written and returned.
+    drafts = checkpointed(drafts)
+    drafts.select(*standards.columns).write.mode("append").parquet(standards_path)
+    return drafts

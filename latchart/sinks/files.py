@@ -27,9 +27,13 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, values: Itera
     before = {folder: _files(spark, folder) for folder in folders}
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    for folder, files in before.items():
-        if files and _files(spark, folder) == files:
-            spark.createDataFrame([], df.drop(partition_col).schema).write.mode("overwrite").parquet(folder)
+    empty_folders(df.drop(partition_col), [folder for folder, files in before.items() if files and _files(spark, folder) == files])
+
+
+def empty_folders(like: DataFrame, folders: Iterable[str]) -> None:
+    """Overwrite each partition folder with no rows of the layout of `like`."""
+    for folder in folders:
+        like.sparkSession.createDataFrame([], like.schema).write.mode("overwrite").parquet(folder)
 
 
 def archive_by_date(df: DataFrame, path: str, time_col: str = "access_time",
