@@ -26,7 +26,7 @@ from latchart.llm.texts import letter_ranges, mixed, range_hashes, text_slices
 LETTER_GROUPS = ("e", "a", "t", "i", "n", "o", "s", "r", "h", "l", "d", "u", "c", "m", "gfp", "bkvwy", "jqxz")
 LEVELS = len(LETTER_GROUPS) + 1
 #: Words of one upper branch before it is divided further, and of a leaf that is searched as a whole.
-BRANCH_WORDS = 1 << 16
+BRANCH_WORDS = 1 << 13
 LEAF_WORDS = 4096
 #: Words that one task places and searches, on average.
 TASK_WORDS = 1 << 14
