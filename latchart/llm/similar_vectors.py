@@ -17,8 +17,10 @@ from latchart.llm.staging import staged
 
 SIMILARITY = 0.95
 #: Vectors on each side of a tile, and rows of a tile multiplied at once.
-TILE = 4096
+TILE = 8192
 STRIP = 512
+#: Tasks that share the pairs of tiles, at most; beyond it a task compares several pairs in turn.
+MOST_TASKS = 20_000
 
 
 def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,6 +104,9 @@ def similar_vector_groups(vectors: DataFrame) -> DataFrame:
     placed = placed.select(
         F.col("key").alias("vec_id"), "copies", "embedding", "length", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side")
     )
+    # A set number of tasks, as the small input would else be merged into one that does all the work.
+    pairs = sizes.agg(F.sum(F.col("tiles") * (F.col("tiles") + 1))).first()[0] or 1
+    placed = placed.repartition(min(int(pairs), MOST_TASKS), "length", "i", "j")
     found = staged(placed.groupBy("length", "i", "j").applyInPandas(_tile_links, "a long, b long, links long"))
     groups = components(found.select("a", "b")).select(F.col("node").alias("key"), "component")
     links = found.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
