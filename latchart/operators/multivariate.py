@@ -7,7 +7,8 @@ broadcasts it when small), so every row's statistic is a JVM expression.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -46,10 +47,10 @@ def singular_condition() -> Column:
     return flat_x | flat_y | collinear
 
 
-def _quadratic(dx: Column, dy: Column, scale: float = 1.0) -> Column:
-    """(dx, dy) C^-1 (dx, dy)' / scale for the 2x2 covariance C of the joined moments."""
+def _quadratic(dx: Column, dy: Column) -> Column:
+    """(dx, dy) C^-1 (dx, dy)' for the 2x2 covariance C of the joined moments."""
     num = F.col("vy") * dx * dx - F.lit(2.0) * F.col("cxy") * dx * dy + F.col("vx") * dy * dy
-    return num / (F.col("det") * F.lit(scale))
+    return num / F.col("det")
 
 
 def hotelling(df: DataFrame, keys: Sequence[str], x: str, y: str, limit: float,
@@ -69,168 +70,91 @@ def hotelling(df: DataFrame, keys: Sequence[str], x: str, y: str, limit: float,
         F.when(~singular, r4(F.max("t2"))).alias("max_t2"))
 
 
+#: Rows that one task smooths at a time, at least.
 EWMA_CHUNK = 8192
-# Chunks per block of the two-level carry scan.
-CARRY_BLOCK = 4096
-
-
-def _ewma_kernel():
-    # Built inside a function so that it travels with the tasks by value and
-    # executors do not need this package installed to run it.
-    def ewma_from_zero(d: np.ndarray, lam: float) -> np.ndarray:
-        """z_i = lam * d_i + (1 - lam) * z_(i-1) from z_(-1) = 0, vectorised in short blocks.
-
-        Inside a block z is a scaled cumulative sum; the block length keeps the
-        scale factors (1 - lam)^-k far from overflow, and each block starts from
-        the last value of the one before.
-        """
-        keep = 1.0 - lam
-        if keep <= 0.0:
-            return lam * d
-        # Largest factor keep^-(size-1) stays below 1e250.
-        size = int(min(64, 1 + 250 // -np.log10(keep))) if keep < 1.0 else 64
-        k = np.arange(size)
-        grow = keep ** -k.astype(float)
-        shrink = keep ** k.astype(float)
-        out = np.empty(len(d))
-        carry = 0.0
-        for s in range(0, len(d), size):
-            block = d[s:s + size]
-            m = len(block)
-            z = keep ** (k[:m] + 1.0) * carry + lam * shrink[:m] * np.cumsum(block * grow[:m])
-            out[s:s + m] = z
-            carry = z[-1]
+#: A row counts for nothing once its share in the average has fallen this far, below double precision.
+FORGOTTEN = 1e-18
+SMALLEST_WEIGHT = 0.001
+
+
+def memory_rows(weight: float) -> int:
+    """Rows after which an average with `weight` has forgotten a row."""
+    return 1 if weight == 1 else math.ceil(math.log(FORGOTTEN) / math.log(1 - weight))
+
+
+def _chunk_signals(thresholds: Mapping[float, float], chunk: int, time_col: str):
+    """Grouped-map function: signals, first signal time and largest T2 of one chunk, for each weight."""
+
+    # Defined here so that it travels with the tasks by value and executors do not need this package.
+    def smooth(steps: np.ndarray, weight: float) -> np.ndarray:
+        """z_i = weight * step_i + (1 - weight) * z_(i-1) from zero, one row of `steps` after the other."""
+        keep = 1.0 - weight
+        if keep == 0:
+            return steps
+        # Within a block z is a scaled running sum; its length keeps keep ** -length far from overflow.
+        length = min(64, 1 + int(-250 / np.log10(keep)))
+        power = keep ** np.arange(length + 1.0)[:, None]
+        out, last = np.empty_like(steps), np.zeros(steps.shape[1])
+        for start in range(0, len(steps), length):
+            block = steps[start:start + length]
+            n = len(block)
+            sums = np.cumsum(block / power[:n], axis=0)
+            out[start:start + n] = weight * power[:n] * sums + power[1:n + 1] * last
+            last = out[start + n - 1]
         return out
 
-    return ewma_from_zero
-
-
-ewma_from_zero = _ewma_kernel()
-
-
-def _local_ewma(lam: float):
-    """Grouped-map function: EWMA from zero inside one chunk of consecutive rows."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("rn")
-        zx = ewma_from_zero(pdf["dx"].to_numpy(dtype=float), lam)
-        zy = ewma_from_zero(pdf["dy"].to_numpy(dtype=float), lam)
-        return pdf.assign(zx=zx, zy=zy).drop(columns=["dx", "dy"])
+        own = ((pdf["rn"] - 1) // chunk == key[-1]).to_numpy()
+        steps, times = pdf[["u", "v"]].to_numpy(dtype=float), pdf[time_col][own]
+        found = []
+        for weight, h in thresholds.items():
+            t2 = (smooth(steps, weight)[own] ** 2).sum(axis=1) * (2 - weight) / weight
+            signal = t2 > h
+            found.append((*key[:-1], weight, int(signal.sum()), times[signal].min() if signal.any() else pd.NaT, t2.max(initial=0.0)))
+        # A chunk past the end of its series holds no row of its own.
+        return pd.DataFrame(found if own.any() else [], columns=[*pdf.columns[:len(key) - 1], "weight", "signals", "first_signal_at", "max_t2"])
 
     return run
 
 
-def _carry_scan(lam: float, order: str = "chunk", keep_inputs: bool = False):
-    """Grouped-map function: EWMA value entering each step of a group, in `order` order.
-
-    Each input row is one step of `n` rows whose EWMA from zero ends at (ex, ey).
-    """
-    keep = 1.0 - lam
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order)
-        cx = np.empty(len(pdf))
-        cy = np.empty(len(pdf))
-        ax = ay = 0.0
-        for i, (n, ex, ey) in enumerate(zip(pdf["n"], pdf["ex"], pdf["ey"])):
-            cx[i], cy[i] = ax, ay
-            decay = keep ** int(n)
-            ax = ex + decay * ax
-            ay = ey + decay * ay
-        if not keep_inputs:
-            pdf = pdf[[c for c in pdf.columns if c not in ("n", "ex", "ey")]]
-        return pdf.assign(cx=cx, cy=cy)
+def mewma_weights(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[str], thresholds: Mapping[float, float],
+                  time_col: str = "access_time", min_rows: int = 100, chunk: int = EWMA_CHUNK) -> DataFrame:
+    """MEWMA of each series in `order`, for each weight of `thresholds` with its own limit on T2.
 
-    return run
+    z_i = w (x_i - m) + (1 - w) z_(i-1) from z_0 = 0, with m and C the mean and
+    sample covariance of the series; T2_i = z_i' (w/(2 - w) C)^-1 z_i.  Returns
+    keys, weight, h, rows, signals (T2 > h), first_signal_at and max_t2; the
+    last three are NULL where C is singular.
 
-
-def chunk_carries(ends: DataFrame, keys: Sequence[str], lam: float, chunk: int,
-                  block: int = CARRY_BLOCK) -> DataFrame:
-    """EWMA value (cx, cy) entering each chunk of each series, from per-chunk end values.
-
-    `ends` holds keys, chunk, n (rows), ex, ey (EWMA from zero at the chunk's
-    end).  Chunks are grouped into blocks of `block`; a scan inside each block
-    from zero and a scan over the block totals of a series, one row per
-    `chunk * block` rows, give the value entering every chunk, so no group
-    grows with a hot series.  Every chunk but the last of a series is full,
-    so a chunk's offset in its block is (chunk - first chunk of block) * chunk.
-    """
-    keys = list(keys)
-    keep = 1.0 - lam
-    key_fields = [ends.schema[k] for k in keys]
-    blocked = ends.withColumn("block", F.floor(F.col("chunk") / block).cast("long"))
-    step = [T.StructField("n", T.LongType()), T.StructField("ex", T.DoubleType()),
-            T.StructField("ey", T.DoubleType())]
-    entering = [T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType())]
-    inner_schema = T.StructType(key_fields + [
-        T.StructField("chunk", T.LongType()), T.StructField("block", T.LongType())]
-        + step + entering)
-    inner = materialize(blocked.groupBy(*keys, "block").applyInPandas(
-        _carry_scan(lam, keep_inputs=True), inner_schema))
-
-    def last(c):
-        return F.max_by(c, "chunk")
-
-    totals = inner.groupBy(*keys, "block").agg(
-        F.sum("n").alias("n"),
-        (last("ex") + F.pow(F.lit(keep), last("n")) * last("cx")).alias("ex"),
-        (last("ey") + F.pow(F.lit(keep), last("n")) * last("cy")).alias("ey"))
-    outer_schema = T.StructType(key_fields + [T.StructField("block", T.LongType())] + entering)
-    outer = (totals.groupBy(*keys).applyInPandas(_carry_scan(lam, order="block"), outer_schema)
-             .withColumnRenamed("cx", "bx").withColumnRenamed("cy", "by"))
-    offset = ((F.col("chunk") - F.col("block") * block) * chunk).cast("double")
-    decay = F.pow(F.lit(keep), offset)
-    return (inner.join(outer, keys + ["block"])
-            .select(*keys, "chunk", (F.col("cx") + decay * F.col("bx")).alias("cx"),
-                    (F.col("cy") + decay * F.col("by")).alias("cy")))
-
-
-def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[str],
-          lam: float, h: float, time_col: str = "access_time", min_rows: int = 100,
-          chunk: int = EWMA_CHUNK, block: int = CARRY_BLOCK) -> DataFrame:
-    """MEWMA per series in `order`: rows, signals (T2 > h), first signal time, largest T2.
-
-    z_i = lam (x_i - m) + (1 - lam) z_(i-1) from z_0 = 0, with m and C the
-    series' mean and sample covariance; T2_i = z_i' (lam/(2 - lam) C)^-1 z_i.
-    The recurrence is linear, so it runs in parallel: rows are numbered
-    without gathering a series (bucketed row numbers) and cut into chunks of
-    `chunk` rows; each chunk runs the recurrence from zero in a grouped pandas
-    function, a scan over the per-chunk end values (one row per chunk) gives
-    the value entering each chunk (`chunk_carries`, itself in two levels), and
-    z_i = local z_i + (1 - lam)^k * carry, with k the row's position in its chunk.
+    An average forgets: after `memory_rows` a row no longer changes it.  Series
+    are therefore cut into chunks, and each chunk also gets the rows that its
+    first average still remembers.  Chunks are smoothed independently, all
+    weights in one pass, and only their totals leave the task.  The measures are
+    made uncorrelated with unit variance first, so that T2 is a sum of squares.
     """
     keys = list(keys)
-    # Both tables below feed several branches; each is computed once.
+    if not all(SMALLEST_WEIGHT <= weight <= 1 for weight in thresholds):
+        raise ValueError(f"weights must lie between {SMALLEST_WEIGHT} and 1")
+    memory = max(map(memory_rows, thresholds))
     mom = materialize(pair_moments(df, keys, x, y, min_rows))
-    numbered = number_rows(df.select(*keys, *order, x, y).join(mom.select(*keys), keys),
-                           keys, order, bucket=hour_bucket(time_col), total=None)
-    rows = (numbered.join(mom.select(*keys, "mx", "my"), keys)
-            .withColumn("chunk", F.floor((F.col("rn") - 1) / chunk).cast("long"))
-            .select(*keys, "chunk", "rn", time_col,
-                    (F.col(x) - F.col("mx")).alias("dx"), (F.col(y) - F.col("my")).alias("dy")))
-    key_fields = [df.schema[k] for k in keys]
-    local_schema = T.StructType(key_fields + [
-        T.StructField("chunk", T.LongType()), T.StructField("rn", T.LongType()),
-        df.schema[time_col], T.StructField("zx", T.DoubleType()),
-        T.StructField("zy", T.DoubleType())])
-    local = materialize(
-        rows.groupBy(*keys, "chunk").applyInPandas(_local_ewma(lam), local_schema))
-    ends = local.groupBy(*keys, "chunk").agg(
-        F.count(F.lit(1)).alias("n"), F.max_by("zx", "rn").alias("ex"),
-        F.max_by("zy", "rn").alias("ey"))
-    carry = chunk_carries(ends, keys, lam, chunk, block)
-    k = (F.col("rn") - F.col("chunk") * chunk).cast("double")
-    decay = F.pow(F.lit(1.0 - lam), k)
-    z = (local.join(carry, keys + ["chunk"])
-         .withColumn("zx", F.col("zx") + decay * F.col("cx"))
-         .withColumn("zy", F.col("zy") + decay * F.col("cy"))
-         .join(mom, keys))
-    t2 = _quadratic(F.col("zx"), F.col("zy"), scale=lam / (2.0 - lam))
-    z = z.withColumn("t2", F.when(~F.col("singular"), t2))
-    singular = F.max(F.col("singular").cast("int")) == 1
-    signal = F.col("t2") > h
-    return z.groupBy(*keys).agg(
-        F.max("rows").alias("rows"),
-        F.when(~singular, F.count(F.when(signal, True))).alias("signals"),
-        F.when(~singular, F.min(F.when(signal, F.col(time_col)))).alias("first_signal_at"),
-        F.when(~singular, r4(F.max("t2"))).alias("max_t2"))
+    regular = mom.where(~F.col("singular")).select(*keys, "mx", "my", "vx", "cxy", "det")
+    numbered = number_rows(df.select(*keys, *order).join(regular, keys), keys, order, bucket=hour_bucket(time_col), total=None)
+    dx, dy = F.col(x) - F.col("mx"), F.col(y) - F.col("my")
+    rows = numbered.select(
+        *keys, "rn", time_col, (dx / F.sqrt("vx")).alias("u"), ((dy - F.col("cxy") / F.col("vx") * dx) / F.sqrt(F.col("det") / F.col("vx"))).alias("v"),
+        F.explode(F.sequence(F.floor((F.col("rn") - 1) / chunk), F.floor((F.col("rn") - 1 + memory) / chunk))).alias("chunk"))
+    layout = T.StructType([*(df.schema[key] for key in keys), T.StructField("weight", T.DoubleType()), T.StructField("signals", T.LongType()),
+                           T.StructField("first_signal_at", df.schema[time_col].dataType), T.StructField("max_t2", T.DoubleType())])
+    chunks = rows.groupBy(*keys, "chunk").applyInPandas(_chunk_signals(dict(thresholds), chunk, time_col), layout)
+    found = chunks.groupBy(*keys, "weight").agg(
+        F.sum("signals").alias("signals"), F.min("first_signal_at").alias("first_signal_at"), r4(F.max("max_t2")).alias("max_t2"))
+    limits = F.explode(F.array(*(F.struct(F.lit(float(w)).alias("weight"), F.lit(float(h)).alias("h")) for w, h in thresholds.items())))
+    series = mom.select(*keys, "rows", limits.alias("limit")).select(*keys, "limit.weight", "limit.h", "rows")
+    return series.join(found, [*keys, "weight"], "left")
+
+
+def mewma(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Sequence[str], lam: float, h: float,
+          time_col: str = "access_time", min_rows: int = 100, chunk: int = EWMA_CHUNK) -> DataFrame:
+    """`mewma_weights` for the one weight `lam` with limit `h`: keys, rows, signals, first_signal_at, max_t2."""
+    return mewma_weights(df, keys, x, y, order, {lam: h}, time_col, min_rows, chunk).drop("weight", "h")

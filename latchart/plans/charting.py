@@ -8,7 +8,7 @@ are not charted.  Consecutive runs of `n` rows form the subgroups.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ SIZES = range(2, 16)
 #: Subgroups on one page of a chart; their JSON stays below a million characters.
 PAGE_POINTS = 5000
 MONTHS = 3
+#: Limit on T2 for each smoothing weight of a multivariate EWMA chart of two measures.
+MEWMA_THRESHOLDS = {0.1: 8.6336, 0.2: 9.6476, 0.3: 10.0830, 0.4: 10.3114, 0.5: 10.4405, 0.6: 10.5152, 0.7: 10.5581, 0.8: 10.5816, 0.9: 10.5932}
 
 LIMITS_SCHEMA = T.StructType([
     T.StructField("aggr_dt", T.DateType()),
@@ -327,6 +329,15 @@ def mewma_signals(spark: SparkSession, data_dir: str, lam: float = 0.1,
     return res.select(*KEYS, "rows", "signals", "first_signal_at", "max_t2")
 
 
+def mewma_by_weight(spark: SparkSession, data_dir: str, thresholds: Mapping[float, float] = MEWMA_THRESHOLDS) -> DataFrame:
+    """`mewma_signals` for several weights: small ones find slow drifts, large ones sudden jumps."""
+    from latchart.operators.multivariate import mewma_weights
+
+    clean = clean_log(read_table(spark, data_dir, "page_loads"))
+    found = mewma_weights(clean, KEYS, "loading_time", "rendering_time", ["access_time", "loading_time", "rendering_time"], thresholds, min_rows=MIN_ROWS)
+    return found.select(*KEYS, F.col("weight").cast("decimal(2,1)").alias("weight"), "h", "rows", "signals", "first_signal_at", "max_t2")
+
+
 def xbar_limits_until_stable(spark: SparkSession, data_dir: str, as_of=None,
                              months: int = MONTHS) -> DataFrame:
     """X-bar limits per screen revised repeatedly until no subgroup falls outside."""

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from latchart.operators.multivariate import chunk_carries, hotelling, mewma
+from latchart.operators.multivariate import hotelling, mewma_weights
 
 KEYS = ["screen"]
 
@@ -28,56 +28,40 @@ def rows(seed=7, n=230):
     return out
 
 
-def direct_mewma(xs, ys, lam, h):
+def direct_t2(xs, ys, weight):
     x = np.array([xs, ys]).T
-    m = x.mean(axis=0)
-    c = np.cov(x.T, ddof=1)
-    if np.linalg.det(c) == 0:
-        return None
-    inv = np.linalg.inv(c * lam / (2 - lam))
-    z = np.zeros(2)
-    t2 = []
-    for row in x:
-        z = lam * (row - m) + (1 - lam) * z
+    inv = np.linalg.inv(np.cov(x.T, ddof=1) * weight / (2 - weight))
+    z, t2 = np.zeros(2), []
+    for step in x - x.mean(axis=0):
+        z = weight * step + (1 - weight) * z
         t2.append(float(z @ inv @ z))
-    return sum(v > h for v in t2), max(t2)
+    return t2
 
 
-@pytest.mark.parametrize("chunk,block", [(7, 3), (7, 4096), (64, 2), (8192, 4096)])
-def test_mewma_matches_sequential_recurrence(spark, chunk, block):
+@pytest.mark.parametrize("chunk", [7, 64, 100, 8192])
+def test_mewma_matches_sequential_recurrence(spark, chunk):
     data = rows()
     df = spark.createDataFrame(data, "screen string, access_time timestamp_ntz, l double, r double")
-    got = {r.screen: r for r in mewma(df, KEYS, "l", "r", ["access_time", "l", "r"], 0.1, 8.6336,
-                                      min_rows=100, chunk=chunk, block=block).collect()}
-    for s in ("a", "b"):
+    limits = {0.02: 7.0, 0.1: 8.6336, 0.5: 10.4405, 0.9: 10.5932, 1.0: 10.6}
+    got = {(r.screen, r.weight): r for r in mewma_weights(df, KEYS, "l", "r", ["access_time", "l", "r"], limits, chunk=chunk).collect()}
+    assert len(got) == 3 * len(limits)
+    for (s, weight), found in got.items():
         series = sorted((t, l, r) for sc, t, l, r in data if sc == s)
-        signals, max_t2 = direct_mewma([v[1] for v in series], [v[2] for v in series], 0.1, 8.6336)
-        assert got[s].rows == len(series)
-        assert got[s].signals == signals
-        assert got[s].max_t2 == pytest.approx(max_t2, abs=1e-3)
-    assert got["c"].signals is None and got["c"].max_t2 is None
+        assert (found.rows, found.h) == (len(series), limits[weight])
+        if s == "c":
+            assert found.signals is None and found.first_signal_at is None and found.max_t2 is None
+            continue
+        t2 = direct_t2([v[1] for v in series], [v[2] for v in series], weight)
+        signals = [t for (t, *_), value in zip(series, t2) if value > limits[weight]]
+        assert (found.signals, found.first_signal_at) == (len(signals), min(signals, default=None))
+        assert found.max_t2 == pytest.approx(max(t2), abs=1e-4)
 
 
-@pytest.mark.parametrize("block", [1, 2, 5, 4096])
-def test_chunk_carries_match_a_sequential_scan(spark, block):
-    # Made-up chunk end values: full chunks of 4 rows, the last chunk of each series shorter.
-    lam, chunk, keep = 0.02, 4, 0.98
-    rnd = random.Random(3)
-    ends = []
-    for screen, chunks in (("a", 23), ("b", 1), ("c", 9)):
-        for c in range(chunks):
-            n = chunk if c < chunks - 1 else 1 + c % chunk
-            ends.append((screen, c, n, rnd.uniform(-1, 1), rnd.uniform(-2, 2)))
-    df = spark.createDataFrame(ends, "screen string, chunk long, n long, ex double, ey double")
-    got = {(r.screen, r.chunk): (r.cx, r.cy)
-           for r in chunk_carries(df, KEYS, lam, chunk, block).collect()}
-    assert len(got) == len(ends)
-    ax = ay = 0.0
-    for screen, c, n, ex, ey in ends:
-        if c == 0:
-            ax = ay = 0.0
-        assert got[(screen, c)] == pytest.approx((ax, ay), abs=1e-9)
-        ax, ay = ex + keep ** n * ax, ey + keep ** n * ay
+def test_mewma_rejects_weights_without_a_bounded_memory(spark):
+    df = spark.createDataFrame(rows(), "screen string, access_time timestamp_ntz, l double, r double")
+    for weight in (0.0, 0.0005, 1.5):
+        with pytest.raises(ValueError):
+            mewma_weights(df, KEYS, "l", "r", ["access_time", "l", "r"], {weight: 8.0})
 
 
 def test_hotelling_counts_far_rows(spark):
