@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import warnings
 from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,7 @@ from latchart.functions.rounding import r4
 from latchart.operators.cleaning import clean_log
 from latchart.operators.registry import MATCH_KEYS, anti_join_new_keys
 from latchart.schema import KEYS, LOG_COLUMNS, PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA, TIME_MEASURES
-from latchart.sinks.files import merge_into_store, write_partitions
+from latchart.sinks.files import merge_into_store
 
 
 def log_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
@@ -54,52 +55,69 @@ def _upsert_sink(store_path: str, keys: list[str], partition_col: str):
     return write
 
 
+KEYS_SCHEMA = ", ".join(f"{key} string" for key in KEYS)
+HOURLY_SCHEMA = f"window_start timestamp_ntz, {KEYS_SCHEMA}, rows long, sum_loading double, max_loading double"
+
+
+def _hour_closes(allowance_hours: int) -> Column:
+    return F.col("window_start") + F.expr(f"INTERVAL {allowance_hours + 1} HOURS")
+
+
+def _hour_sink(store_path: str, allowance_hours: int):
+    """foreachBatch function that adds a batch to the open hours and emits those that its arrival times close.
+
+    Open hours alternate between two folders: a batch reads what the one before
+    left and overwrites the other, so that a replayed batch finds its input unchanged.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        now = batch.agg(F.max("received_at")).first()[0]
+        figures = batch.where(F.col("received_at") <= _hour_closes(allowance_hours)).select(
+            "window_start", *KEYS, F.lit(1).cast("long").alias("rows"), F.col("loading_time").alias("sum_loading"), F.col("loading_time").alias("max_loading"))
+        if batch_id:
+            figures = figures.unionByName(spark.read.schema(HOURLY_SCHEMA).parquet(f"{store_path}/open/slot={(batch_id - 1) % 2}"))
+        figures = figures.groupBy("window_start", *KEYS).agg(
+            F.sum("rows").alias("rows"), F.sum("sum_loading").alias("sum_loading"), F.max("max_loading").alias("max_loading")).persist()
+        # Rows received at this very moment may still follow in the next batch.
+        closed = F.coalesce(_hour_closes(allowance_hours) < F.lit(now).cast("timestamp_ntz"), F.lit(False))
+        figures.where(closed).write.mode("overwrite").parquet(f"{store_path}/closed/batch={batch_id}")
+        figures.where(~closed).write.mode("overwrite").parquet(f"{store_path}/open/slot={batch_id % 2}")
+        figures.unpersist()
+    return write
+
+
 def hourly_stats_stream(stream: DataFrame, store_path: str, late_path: str, checkpoint: str,
                         allowance_hours: int = 2, available_now: bool = False,
                         interval: str = "1 minute") -> list[StreamingQuery]:
-    """Hourly loading-time figures per screen, closing each hour `allowance_hours` after its end.
+    """Hourly loading-time figures per screen, each hour emitted once, `allowance_hours` after its end.
 
     A complete row counts for the hour holding its access_time when it was
     received no later than the hour's end plus the allowance; later rows are
-    set aside in `late_path`.  The rule uses the row's own received_at, so the
-    figures do not depend on how rows fall into micro-batches.  Running
-    figures are kept in Spark's state store (update mode) and upserted by
-    (hour, screen) into the store at `store_path`.  No watermark follows
-    access_time: one future-dated row would push it ahead and lose later rows.
-    The state therefore keeps one entry for each screen and hour.
+    set aside in `late_path`.  Time is told by received_at, in whose order the
+    log arrives: an access dated ahead waits for its hour and closes no other.
+    Only the figures of open hours are kept between batches, one row for each
+    screen and hour.  `store_path` belongs to this `checkpoint` alone.
     """
-    clean = clean_log(stream)
     hour = F.to_timestamp_ntz(F.date_format("access_time", "yyyy-MM-dd HH:00:00"))
-    closes = hour + F.expr(f"INTERVAL {allowance_hours + 1} HOURS")
-    rows = (clean.withColumn("window_start", hour).withColumn("_closes", closes)
-            .withColumn("_counted", F.col("received_at") <= F.col("_closes")))
-    counted = rows.where("_counted")
-    late = rows.where(~F.col("_counted")).select(*PAGE_LOAD_COLUMNS)
-    agg = (counted.groupBy("window_start", *KEYS)
-           .agg(F.count(F.lit(1)).alias("rows"), F.sum("loading_time").alias("sum_loading"),
-                F.max("loading_time").alias("max_loading"))
-           .select("window_start", *KEYS, "rows", "sum_loading", "max_loading",
-                   F.to_date("window_start").alias("day")))
-    keys = ["window_start", *KEYS]
-    w1 = (agg.writeStream.outputMode("update")
-          .foreachBatch(_upsert_sink(store_path, keys, "day"))
+    rows = clean_log(stream).withColumn("window_start", hour)
+    late = rows.where(F.col("received_at") > _hour_closes(allowance_hours)).select(*PAGE_LOAD_COLUMNS)
+    w1 = (rows.writeStream.foreachBatch(_hour_sink(store_path, allowance_hours))
           .option("checkpointLocation", f"{checkpoint}/figures"))
     w2 = (late.writeStream.format("parquet").option("path", late_path)
           .option("checkpointLocation", f"{checkpoint}/late").outputMode("append"))
     return [_start(w1, available_now, interval), _start(w2, available_now, interval)]
 
 
-KEYS_SCHEMA = ", ".join(f"{key} string" for key in KEYS)
-HOURLY_SCHEMA = (f"window_start timestamp_ntz, {KEYS_SCHEMA}, rows long, sum_loading double, "
-                 "max_loading double, day date")
-
-
-def hourly_stats_table(spark: SparkSession, store_path: str) -> DataFrame:
-    """The hourly figures from the store, with the rounded mean."""
-    s = spark.read.schema(HOURLY_SCHEMA).parquet(store_path)
-    return s.select("window_start", *KEYS, "rows",
-                    r4(F.col("sum_loading") / F.col("rows")).alias("mean_loading"),
-                    "max_loading")
+def hourly_stats_table(spark: SparkSession, store_path: str, open_hours: bool = False) -> DataFrame:
+    """The figures of closed hours; with `open_hours` also those of hours that still take rows, as they stand."""
+    hours = spark.read.schema(HOURLY_SCHEMA).parquet(f"{store_path}/closed").drop("batch")
+    if open_hours:
+        # The older of the two folders repeats hours that have grown or closed since.
+        key = ["window_start", *KEYS]
+        latest = spark.read.schema(HOURLY_SCHEMA).parquet(f"{store_path}/open").groupBy(*key).agg(
+            F.max(F.struct("rows", "sum_loading", "max_loading")).alias("latest")).select(*key, "latest.*")
+        hours = hours.unionByName(latest.join(hours, key, "left_anti"))
+    return hours.select("window_start", *KEYS, "rows", r4(F.col("sum_loading") / F.col("rows")).alias("mean_loading"), "max_loading")
 
 
 def register_stream(stream: DataFrame, registry: DataFrame, store_path: str, checkpoint: str,
@@ -138,11 +156,10 @@ def _from_micros(col: str):
     return F.expr(f"timestampadd(MICROSECOND, {col}, {EPOCH_NTZ})")
 
 
-def kept_arrivals(arrivals, horizon_hours: int):
-    """From sorted arrival times, those kept: the first, then each one more than the horizon after the last kept."""
+def kept_arrivals(arrivals: Column, last: Column, horizon_hours: int) -> Column:
+    """Of sorted arrival times, those more than the horizon after the one kept before, which is first `last` (or NULL)."""
     horizon = F.expr(f"INTERVAL {horizon_hours} HOURS")
-    init = F.struct(F.lit(None).cast("timestamp_ntz").alias("last"),
-                    F.array().cast("array<timestamp_ntz>").alias("kept"))
+    init = F.struct(last.alias("last"), F.array().cast("array<timestamp_ntz>").alias("kept"))
 
     def step(acc, t):
         take = acc["last"].isNull() | (t > acc["last"] + horizon)
@@ -157,35 +174,38 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
     """Drop repeated deliveries of one access within `horizon_hours` of the kept one.
 
     Rows are the same access when all eleven log fields agree (NULL equal to
-    NULL, NaN to NaN, as Spark groups them).  Spark's state store keeps, per
-    access, the distinct arrival times seen so far (update mode); each batch folds the
-    sorted arrivals of the accesses it touched into the kept ones (the first,
-    then any arrival more than the horizon after the last kept) and writes
-    them to the batch's own partition of `out_path`, replacing it, so a
-    replayed batch rewrites the same files.  An access touched again later is
-    written again with all its kept rows; `deduplicated_table` keeps each row
-    once.  Rows may arrive any time after their access, so no state is evicted:
-    it holds one entry for each distinct access.
+    NULL, NaN to NaN, as Spark groups them).  The log arrives in received_at
+    order, so a batch only has to look at rows kept within the horizon before
+    its first arrival.  They are read back from `out_path`, which is partitioned
+    by day of arrival: nothing older is opened, and no state grows.  Kept rows
+    carry two 64-bit hashes of their access, and the look-back reads just these.
+    A replayed batch ignores its own earlier rows and rewrites them.
     """
-    # The kept rows depend only on the distinct arrival times, so copies that
-    # arrive at the same time share one entry of the state.
-    arrivals = stream.groupBy(*LOG_COLUMNS).agg(
-        F.collect_set("received_at").alias("_arrivals"))
+    access = [F.xxhash64(F.lit(seed), *LOG_COLUMNS).alias(f"_access{seed}") for seed in (0, 1)]
+    hashes = ["_access0", "_access1"]
+    layout = f"received_at timestamp_ntz, {', '.join(f'{name} long' for name in hashes)}, _day date, _batch long"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.select(*LOG_COLUMNS, F.explode(
-            kept_arrivals(F.array_sort("_arrivals"), horizon_hours)).alias("received_at"))
-        write_partitions(kept.withColumn("_batch", F.lit(batch_id)), out_path, "_batch")
-
-    writer = (arrivals.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
-    return _start(writer, available_now, interval)
+        spark = batch.sparkSession
+        rows = batch.groupBy(*LOG_COLUMNS).agg(F.array_sort(F.collect_set("received_at")).alias("_arrivals")).select("*", *access)
+        first = batch.agg(F.min("received_at")).first()[0]
+        if batch_id and first:
+            since = first - dt.timedelta(hours=horizon_hours)
+            kept = spark.read.schema(layout).parquet(out_path).where(
+                (F.col("_day") >= F.lit(since.date())) & (F.col("_batch") != batch_id) & (F.col("received_at") >= F.lit(since).cast("timestamp_ntz")))
+            rows = rows.join(kept.groupBy(*hashes).agg(F.max("received_at").alias("_last")), hashes, "left")
+        else:
+            rows = rows.withColumn("_last", F.lit(None).cast("timestamp_ntz"))
+        found = rows.select(*LOG_COLUMNS, *hashes, F.explode(kept_arrivals(F.col("_arrivals"), F.col("_last"), horizon_hours)).alias("received_at"))
+        (found.withColumns({"_day": F.to_date("received_at"), "_batch": F.lit(batch_id).cast("long")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day", "_batch").parquet(out_path))
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, interval)
 
 
 def deduplicated_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """The kept rows of `dedup_stream`, each once, twelve log columns."""
-    kept = spark.read.schema(PAGE_LOAD_SCHEMA).parquet(out_path)
-    return kept.select(*PAGE_LOAD_COLUMNS).distinct()
+    """The kept rows of `dedup_stream`, twelve log columns."""
+    return spark.read.schema(PAGE_LOAD_SCHEMA).parquet(out_path).select(*PAGE_LOAD_COLUMNS)
 
 
 MONITOR_STATE = T.StructType([

@@ -93,23 +93,47 @@ def test_subgroup_monitor_orders_rows_received_together_across_files(spark, tmp_
     assert [(r.seq, r.x) for r in log_streams.monitor_signals(spark, out).collect()] == [(1, 9.0)]
 
 
-def test_hourly_figures_set_late_rows_aside(spark, tmp_dir):
-    src = os.path.join(tmp_dir, "src")
-    rows = [row("A", 0, 1.0, 5), row("A", 10, 3.0, 170), row("A", 20, 7.0, 200),
-            row("A", 70, 2.0, 75)]
-    land(spark, rows[:2], src, "b1")
-    store, late, ck = (os.path.join(tmp_dir, n) for n in ("store", "late", "ck"))
-    for q in log_streams.hourly_stats_stream(log_streams.log_stream(spark, f"{src}/*"), store,
-                                             late, ck, available_now=True):
-        run(q)
-    land(spark, rows[2:], src, "b2")
-    for q in log_streams.hourly_stats_stream(log_streams.log_stream(spark, f"{src}/*"), store,
-                                             late, ck, available_now=True):
-        run(q)
-    got = sorted((r.window_start.hour, r.rows, r.mean_loading, r.max_loading)
-                 for r in log_streams.hourly_stats_table(spark, store).collect())
-    assert got == [(10, 2, 2.0, 3.0), (11, 1, 2.0, 2.0)]
-    assert spark.read.parquet(late).count() == 1
+def test_hours_are_emitted_once_when_closed_and_late_rows_set_aside(spark, tmp_dir):
+    src, store, late, ck = (os.path.join(tmp_dir, n) for n in ("src", "store", "late", "ck"))
+
+    def figures(rows, name, **options):
+        land(spark, rows, src, name)
+        for q in log_streams.hourly_stats_stream(log_streams.log_stream(spark, f"{src}/*"), store, late, ck, available_now=True):
+            run(q)
+        return sorted((r.window_start.day, r.window_start.hour, r.rows, r.mean_loading, r.max_loading)
+                      for r in log_streams.hourly_stats_table(spark, store, **options).collect())
+
+    # The access dated a day ahead closes nothing; the hour from 10 closes at minute 180.
+    assert figures([row("A", 0, 1.0, 5), row("A", 60 * 24, 4.0, 6), row("A", 10, 3.0, 170)], "b1") == []
+    assert figures([row("A", 20, 8.0, 180)], "b2") == []
+    assert figures([row("A", 21, 4.0, 180), row("A", 22, 7.0, 181), row("A", 70, 2.0, 200)], "b3") == [(1, 10, 4, 4.0, 8.0)]
+    assert figures([row("A", 23, 7.0, 230)], "b4", open_hours=True) == [(1, 10, 4, 4.0, 8.0), (1, 11, 1, 2.0, 2.0), (2, 10, 1, 4.0, 4.0)]
+    assert figures([row("A", 250, 5.0, 251)], "b5") == [(1, 10, 4, 4.0, 8.0), (1, 11, 1, 2.0, 2.0)]
+    assert spark.read.parquet(late).count() == 2
+
+
+def test_a_replayed_batch_changes_no_hour(spark, tmp_dir):
+    store = os.path.join(tmp_dir, "store")
+    write = log_streams._hour_sink(store, 2)
+    batches = [[row("A", 0, 1.0, 5)], [row("A", 1, 3.0, 9)], [row("A", 200, 1.0, 201)]]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, PAGE_LOAD_SCHEMA).withColumn("window_start", F.date_trunc("hour", "access_time").cast("timestamp_ntz"))
+        for _ in range(2):
+            write(batch, number)
+    assert [(r.rows, r.mean_loading) for r in log_streams.hourly_stats_table(spark, store).collect()] == [(2, 2.0)]
+    assert log_streams.hourly_stats_table(spark, store, open_hours=True).count() == 2
+
+
+def test_dedup_looks_back_one_horizon_only(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
+    hours = [0, 30, 48, 49, 97, 98, 300]
+    for hour in hours:
+        land(spark, [row("A", 0, 1.0, 60 * hour), row("A", 0, 1.0, 60 * hour), row("A", 0, float("nan"), 60 * hour, None)], src, f"h{hour}")
+        run(log_streams.dedup_stream(log_streams.log_stream(spark, f"{src}/*"), out, ck, available_now=True))
+    kept = log_streams.deduplicated_table(spark, out).groupBy("browser_type").agg(F.sort_array(F.collect_list("received_at")).alias("at")).collect()
+    assert len(kept) == 2
+    for found in kept:
+        assert [(t - T0) // dt.timedelta(hours=1) for t in found["at"]] == [0, 49, 98, 300]
 
 
 def test_dedup_keeps_very_late_future_dated_and_nearly_simultaneous_rows(spark, tmp_dir):
