@@ -1,8 +1,7 @@
 """Bivariate monitoring of two measures per series: Hotelling T-squared and MEWMA.
 
 Per-series means and the sample covariance come from one aggregation; the
-small per-series table is joined back to the rows (adaptive execution
-broadcasts it when small), so every row's statistic is a JVM expression.
+small per-series table is joined back to the rows, which are not sorted for it, so every row's statistic is a JVM expression.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latchart.functions.rounding import r4
-from latchart.operators.subgroups import hour_bucket, number_rows
+from latchart.operators.subgroups import hour_bucket, join_series, number_rows
 from latchart.session import materialize
 
 
@@ -60,7 +59,7 @@ def hotelling(df: DataFrame, keys: Sequence[str], x: str, y: str, limit: float,
     A singular covariance (see `singular_condition`) gives NULL signals and max_t2.
     """
     mom = pair_moments(df, keys, x, y, min_rows)
-    j = df.select(*keys, x, y).join(mom, list(keys))
+    j = join_series(df.select(*keys, x, y), mom, keys)
     t2 = _quadratic(F.col(x) - F.col("mx"), F.col(y) - F.col("my"))
     j = j.withColumn("t2", F.when(~F.col("singular"), t2))
     singular = F.max(F.col("singular").cast("int")) == 1

@@ -41,3 +41,8 @@ def test_series_numbering_does_not_window_whole_series_over_raw_rows(spark, sf00
     text = df._jdf.queryExecution().optimizedPlan().toString()
     # The row-number window is partitioned by the screen and the hour bucket.
     assert "_bucket" in text
+
+
+def test_rows_meet_the_figures_of_their_series_unsorted(spark, sf001):
+    text = plan_text(charting.hotelling_t2(spark, sf001))
+    assert "ShuffledHashJoin" in text and "Sort" not in text
