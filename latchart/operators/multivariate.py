@@ -138,10 +138,11 @@ def mewma_weights(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Seq
     memory = max(map(memory_rows, thresholds))
     mom = materialize(pair_moments(df, keys, x, y, min_rows))
     regular = mom.where(~F.col("singular")).select(*keys, "mx", "my", "vx", "cxy", "det")
-    numbered = number_rows(df.select(*keys, *order).join(regular, keys), keys, order, bucket=hour_bucket(time_col), total=None)
     dx, dy = F.col(x) - F.col("mx"), F.col(y) - F.col("my")
-    rows = numbered.select(
-        *keys, "rn", time_col, (dx / F.sqrt("vx")).alias("u"), ((dy - F.col("cxy") / F.col("vx") * dx) / F.sqrt(F.col("det") / F.col("vx"))).alias("v"),
+    steps = join_series(df.select(*keys, *order), regular, keys).select(
+        *keys, *order, (dx / F.sqrt("vx")).alias("_u"), ((dy - F.col("cxy") / F.col("vx") * dx) / F.sqrt(F.col("det") / F.col("vx"))).alias("_v"))
+    rows = number_rows(steps, keys, order, bucket=hour_bucket(time_col), total=None).select(
+        *keys, "rn", time_col, F.col("_u").alias("u"), F.col("_v").alias("v"),
         F.explode(F.sequence(F.floor((F.col("rn") - 1) / chunk), F.floor((F.col("rn") - 1 + memory) / chunk))).alias("chunk"))
     layout = T.StructType([*(df.schema[key] for key in keys), T.StructField("weight", T.DoubleType()), T.StructField("signals", T.LongType()),
                            T.StructField("first_signal_at", df.schema[time_col].dataType), T.StructField("max_t2", T.DoubleType())])
