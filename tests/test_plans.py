@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import statistics as statistics_of
 
 from latchart.operators.cleaning import slice_months
 from latchart.plans import charting, statistics
 from latchart.plans.tables import read_table
+from latchart.schema import PAGE_LOAD_SCHEMA
 
 
 def plan_text(df) -> str:
@@ -46,3 +49,23 @@ def test_series_numbering_does_not_window_whole_series_over_raw_rows(spark, sf00
 def test_rows_meet_the_figures_of_their_series_unsorted(spark, sf001):
     text = plan_text(charting.hotelling_t2(spark, sf001))
     assert "ShuffledHashJoin" in text and "Sort" not in text
+
+
+def test_limits_by_size_deals_whole_subgroups_to_tasks_of_bounded_size(spark, monkeypatch):
+    start = dt.datetime(2026, 8, 1)
+    values = [round(1 + i * 37 % 101 / 100, 3) for i in range(1003)]
+    rows = [(start + dt.timedelta(minutes=i), "c1", "A", "page", "main", v, v, 0.0, "E1", "10.0.0.1", "chrome", start) for i, v in enumerate(values)]
+    dealt, form = [], charting.subgroup_stats
+
+    def spy(grouped, *args, **options):
+        dealt.append(grouped.rdd.getNumPartitions())
+        return form(grouped, *args, **options)
+
+    monkeypatch.setattr(charting, "subgroup_stats", spy)
+    monkeypatch.setattr(charting, "SIZED_ROWS", 100)
+    found = {r.group_size: r for r in charting.limits_by_size(spark.createDataFrame(rows, PAGE_LOAD_SCHEMA), "2026-08-31", [2, 3]).collect()}
+    assert dealt == [11]
+    for n in (2, 3):
+        means = [statistics_of.fmean(values[i:i + n]) for i in range(0, len(values), n)]
+        assert found[n].subgroups == len(means)
+        assert abs(found[n].cl - statistics_of.fmean(means)) < 1e-4
