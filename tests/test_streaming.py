@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from latchart.schema import PAGE_LOAD_SCHEMA
-from latchart.streaming import log_streams
+from latchart.streaming import export_streams, log_streams
 
 T0 = dt.datetime(2026, 8, 1, 10, 0, 0)
 
@@ -159,3 +159,16 @@ def test_registration_survives_a_batch_without_new_screens(spark, tmp_dir):
     assert register() == []
     land(spark, [row("B", 5, 1.0, 6)], src, "b2")
     assert register() == ["B"]
+
+
+def test_export_ingest_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, name) for name in ("exports", "out", "ck"))
+    os.mkdir(src)
+    line = "2026-08-01 10:00:00,c1,A,page,main,1.1,1.0,0.1,E1,10.0.0.1,chrome"
+    for i in range(6):
+        with open(os.path.join(src, f"day{i}.csv"), "w") as f:
+            f.write("a,b,c,d,e,f,g,h,i,j,k\n" + f"{line}\n" * (i + 1))
+    run(export_streams.export_ingest_stream(spark, src, out, ck, available_now=True))
+    found = {r.source_file: r["count"] for r in spark.read.parquet(out).groupBy("source_file").count().collect()}
+    assert found == {f"day{i}.csv": i + 1 for i in range(6)}
+    assert [name for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit()] == ["0"]
