@@ -187,7 +187,8 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.groupBy(*LOG_COLUMNS).agg(F.array_sort(F.collect_set("received_at")).alias("_arrivals")).select("*", *access)
+        # Dealt by the hashes once, rows are already in place for the grouping and for the join.
+        rows = batch.select("*", *access).repartition(*hashes).groupBy(*hashes, *LOG_COLUMNS).agg(F.array_sort(F.collect_set("received_at")).alias("_arrivals"))
         first = batch.agg(F.min("received_at")).first()[0]
         if batch_id and first:
             since = first - dt.timedelta(hours=horizon_hours)
