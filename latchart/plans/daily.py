@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latchart.operators.cleaning import clean_log, slice_until, to_date
-from latchart.plans.charting import LIMITS_COLUMNS, LIMITS_SCHEMA, limits_rows
+from latchart.plans.charting import LIMITS_COLUMNS, LIMITS_SCHEMA, limits_of_days, limits_rows
 from latchart.plans.registry import register_new_screens
 from latchart.plans.statistics import loading_stats
 from latchart.schema import PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA
@@ -138,7 +138,7 @@ def store_screen_stats(log: DataFrame, as_of, stats_path: str, months: int = 3)
 
 
 def store_control_limits(log: DataFrame, as_of, limits_path: str, months: int = 3) -> int:
-    """Trial and revised limits of run date `as_of` written to the limits table; returns its rows."""
-    d = to_date(as_of)
-    write_partitions(limits_rows(slice_until(log, d), d, months), limits_path, "aggr_dt", [d])
-    return _rows_in_partition(log.sparkSession, limits_path, "aggr_dt", d)
+    """Trial and revised limits of run date `as_of`, or of several, written to the limits table; returns their rows."""
+    days = [to_date(d) for d in (as_of if isinstance(as_of, (list, tuple)) else [as_of])]
+    write_partitions(limits_of_days(log, days, months), limits_path, "aggr_dt", days)
+    return sum(_rows_in_partition(log.sparkSession, limits_path, "aggr_dt", d) for d in days)

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchart.operators.cleaning import clean_log, months_before, slice_until, to_date
-from latchart.plans.charting import LIMITS_COLUMNS, LIMITS_SCHEMA, MONTHS, limits_rows
+from latchart.operators.cleaning import clean_log, months_before, to_date
+from latchart.plans.charting import DAYS_AT_ONCE, LIMITS_COLUMNS, LIMITS_SCHEMA, MONTHS, limits_of_days
 from latchart.plans.daily import ARCHIVE_SCHEMA
 from latchart.schema import KEYS, PAGE_LOAD_COLUMNS
 from latchart.session import checkpointed
@@ -73,9 +73,11 @@ def refresh_limits(log: DataFrame, received_on, archive_path: str, limits_path:
     old = spark.read.schema(LIMITS_SCHEMA).parquet(limits_path).where(F.col("aggr_dt").isin(runs))
     old = checkpointed(old.select(*key, *(F.col(x).alias(f"old_{x}") for x in limits), F.lit(True).alias("stored")))
     archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
-    new = [checkpointed(limits_rows(slice_until(archive, run), run, months)) for run in runs]
-    for run, rows in zip(runs, new, strict=True):
-        write_partitions(rows, limits_path, "aggr_dt", [run])
-    new = reduce(DataFrame.union, new, spark.createDataFrame([], LIMITS_SCHEMA)).select(*LIMITS_COLUMNS)
+    new = spark.createDataFrame([], LIMITS_SCHEMA)
+    for i in range(0, len(runs), DAYS_AT_ONCE):
+        some = runs[i:i + DAYS_AT_ONCE]
+        rows = checkpointed(limits_of_days(archive, some, months))
+        write_partitions(rows, limits_path, "aggr_dt", some)
+        new = new.union(rows.select(*LIMITS_COLUMNS))
     same = reduce(lambda a, b: a & b, (F.col(x).eqNullSafe(F.col(f"old_{x}")) for x in limits), F.coalesce("stored", F.lit(False)))
     return new.join(old, key, "left").where(~same).select(*key, *(f"old_{x}" for x in limits), *limits)

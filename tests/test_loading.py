@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from latchart.plans import daily, loading
+from latchart.operators import subgroups
+from latchart.plans import charting, daily, loading
 from latchart.sinks.files import write_partitions
 from latchart.sources.export_lines import numbered_lines
 from latchart.sources.sheets import SheetRejected, import_sheets
@@ -81,6 +82,21 @@ def test_late_rows_correct_only_the_limits_they_touch(spark, tmp_dir):
     assert {tuple(x) for x in spark.read.schema(daily.LIMITS_SCHEMA).parquet(limits).select(*daily.LIMITS_COLUMNS).collect()} == expected
 
 
+def test_a_refresh_numbers_the_archive_once_for_all_run_dates(spark, tmp_dir, monkeypatch):
+    archive, limits, numbered = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "limits"), []
+    rows = frame(spark, log_rows([1.0 + i % 7 / 10 for i in range(203)], start=dt.datetime(2026, 8, 6, 22))).withColumn("received_at", F.col("access_time"))
+    received = F.lit("2026-08-10 05:00:00").cast("timestamp_ntz")
+    late = frame(spark, log_rows([9.0], start=dt.datetime(2026, 8, 7))).withColumn("received_at", received)
+    daily.archive_rows(rows, archive)
+    for day in (7, 8, 9):
+        daily.store_control_limits(rows, dt.date(2026, 8, day), limits)
+    for module in (charting, subgroups):
+        monkeypatch.setattr(module, "number_rows", lambda *args, number=module.number_rows, **options: numbered.append(1) or number(*args, **options))
+    changed = loading.refresh_limits(rows.union(late), "2026-08-10", archive, limits).collect()
+    assert {r.aggr_dt.day for r in changed} == {7, 8, 9}
+    assert len(numbered) == 1
+
+
 def test_a_named_partition_without_rows_is_emptied(spark, tmp_dir):
     path = os.path.join(tmp_dir, "table")
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "v int, k string")
