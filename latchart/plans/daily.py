@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latchart.operators.cleaning import clean_log, slice_until, to_date
-from latchart.plans.charting import LIMITS_COLUMNS, LIMITS_SCHEMA, limits_of_days, limits_rows
+from latchart.plans.charting import DAYS_AT_ONCE, LIMITS_COLUMNS, LIMITS_SCHEMA, limits_of_days, limits_rows
 from latchart.plans.registry import register_new_screens
 from latchart.plans.statistics import loading_stats
 from latchart.schema import PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA
+from latchart.session import checkpointed
 from latchart.sinks.files import archive_by_date, merge_into_store, write_partitions
 from latchart.sources.export_csv import read_export_drop_malformed, validate_batches
 
@@ -107,17 +108,19 @@ def backfill_limits(log: DataFrame, first_day, last_day, output_path: str, progr
     Day D is computed over rows with access date <= D, written by replacing
     partition aggr_dt = D, and only then recorded in the progress folder; a
     stop between the two just recomputes D on restart, which rewrites the same
-    partition.  The driver loops over days (a bounded calendar range), never
+    partition.  Open days are computed a week at a time, since they share most
+    of their rows.  The driver loops over days (a bounded calendar range), never
     over data.
     """
     spark = log.sparkSession
     done = finished_days(spark, progress_path)
-    for d in days_between(first_day, last_day):
-        if d in done:
-            continue
-        rows = limits_rows(slice_until(log, d), d, months)
-        write_partitions(rows, output_path, "aggr_dt", [d])
-        spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(progress_path)
+    todo = [d for d in days_between(first_day, last_day) if d not in done]
+    for i in range(0, len(todo), DAYS_AT_ONCE):
+        week = todo[i:i + DAYS_AT_ONCE]
+        rows = checkpointed(limits_of_days(log, week, months))
+        for d in week:
+            write_partitions(rows.where(F.col("aggr_dt") == F.lit(d)), output_path, "aggr_dt", [d])
+            spark.createDataFrame([(d,)], "day date").write.mode("append").parquet(progress_path)
     return spark.read.schema(LIMITS_SCHEMA).parquet(output_path).select(*LIMITS_COLUMNS)
 
 

@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from latchart.plans import daily
+from latchart.operators import subgroups
+from latchart.plans import charting, daily
 from latchart.schema import PAGE_LOAD_SCHEMA
 from latchart.sinks import jdbc
 from latchart.sinks.catalog import insert_by_position
@@ -77,3 +78,18 @@ def test_backfill_resumes_without_repeating(spark, tmp_dir):
     per_day = {r.aggr_dt: r["count"] for r in res.groupBy("aggr_dt").count().collect()}
     assert per_day == {dt.date(2026, 9, d): 2 for d in (1, 2, 3, 4)}
     assert spark.read.parquet(progress).count() == 4
+
+
+def test_backfill_numbers_the_log_once_for_a_week(spark, tmp_dir, monkeypatch):
+    numbered = []
+    for module in (charting, subgroups):
+        monkeypatch.setattr(module, "number_rows", lambda *args, number=module.number_rows, **options: numbered.append(1) or number(*args, **options))
+    # Windows of one month start at different rows of the series, and each ends inside a subgroup.
+    values = [round(1 + i * 37 % 101 / 100, 3) for i in range(1500)]
+    log = frame(spark, [(row[0] + i * dt.timedelta(minutes=66), *row[1:]) for i, row in enumerate(log_rows(values, start=dt.datetime(2026, 8, 1)))]
+                + log_rows(GOLDEN, ("c1", "APP2", "home", "main"), dt.datetime(2026, 9, 2, 23)))
+    days = [dt.date(2026, 9, d) for d in range(1, 8)]
+    found = daily.backfill_limits(log, days[0], days[-1], os.path.join(tmp_dir, "bf"), os.path.join(tmp_dir, "bf-progress"), months=1).collect()
+    assert len(numbered) == 1
+    assert {tuple(r) for r in found} == {tuple(r) for day in days for r in charting.limits_rows(log, day, 1).collect()}
+    assert len({r.cl for r in found}) > 7
