@@ -71,18 +71,22 @@ def _hour_sink(store_path: str, allowance_hours: int):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now = batch.agg(F.max("received_at")).first()[0]
-        figures = batch.where(F.col("received_at") <= _hour_closes(allowance_hours)).select(
-            "window_start", *KEYS, F.lit(1).cast("long").alias("rows"), F.col("loading_time").alias("sum_loading"), F.col("loading_time").alias("max_loading"))
+        counted = F.coalesce(F.col("received_at") <= _hour_closes(allowance_hours), F.lit(False))
+        loading = F.when(counted, F.col("loading_time"))
+        # Late rows count for nothing but tell the time, so that the batch is read once.
+        rows = batch.select("window_start", *KEYS, counted.cast("long").alias("rows"), loading.alias("sum_loading"), loading.alias("max_loading"), "received_at")
         if batch_id:
-            figures = figures.unionByName(spark.read.schema(HOURLY_SCHEMA).parquet(f"{store_path}/open/slot={(batch_id - 1) % 2}"))
-        figures = figures.groupBy("window_start", *KEYS).agg(
-            F.sum("rows").alias("rows"), F.sum("sum_loading").alias("sum_loading"), F.max("max_loading").alias("max_loading")).persist()
+            held = spark.read.schema(HOURLY_SCHEMA).parquet(f"{store_path}/open/slot={(batch_id - 1) % 2}")
+            rows = rows.unionByName(held, allowMissingColumns=True)
+        totals = rows.groupBy("window_start", *KEYS).agg(
+            F.sum("rows").alias("rows"), F.sum("sum_loading").alias("sum_loading"), F.max("max_loading").alias("max_loading"), F.max("received_at").alias("latest")).persist()
+        now = totals.agg(F.max("latest")).first()[0]
+        figures = totals.where("rows > 0").drop("latest")
         # Rows received at this very moment may still follow in the next batch.
         closed = F.coalesce(_hour_closes(allowance_hours) < F.lit(now).cast("timestamp_ntz"), F.lit(False))
         figures.where(closed).write.mode("overwrite").parquet(f"{store_path}/closed/batch={batch_id}")
         figures.where(~closed).write.mode("overwrite").parquet(f"{store_path}/open/slot={batch_id % 2}")
-        figures.unpersist()
+        totals.unpersist()
     return write
 
 

@@ -172,3 +172,20 @@ def test_export_ingest_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_di
     found = {r.source_file: r["count"] for r in spark.read.parquet(out).groupBy("source_file").count().collect()}
     assert found == {f"day{i}.csv": i + 1 for i in range(6)}
     assert [name for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit()] == ["0"]
+
+
+def test_a_batch_is_read_once_for_its_hours(spark, tmp_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    store = os.path.join(tmp_dir, "store")
+    rows = [row("A", 0, 1.0, 5), row("A", 1, 3.0, 200), row("A", 210, 2.0, 211)]
+    batch = spark.createDataFrame(rows, PAGE_LOAD_SCHEMA).withColumn("window_start", F.date_trunc("hour", "access_time").cast("timestamp_ntz"))
+    log_streams._hour_sink(store, 2)(batch.mapInArrow(counted, batch.schema), 0)
+    assert seen.value == len(rows)
+    # The late row closes its hour, without counting for it.
+    assert [(r.rows, r.mean_loading) for r in log_streams.hourly_stats_table(spark, store).collect()] == [(1, 1.0)]
