@@ -48,13 +48,6 @@ def archive_stream(stream: DataFrame, out_path: str, checkpoint: str,
     return _start(writer, available_now, interval)
 
 
-def _upsert_sink(store_path: str, keys: list[str], partition_col: str):
-    """foreachBatch function upserting a batch's rows into a keyed Parquet store."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into_store(batch, store_path, keys, partition_col)
-    return write
-
-
 KEYS_SCHEMA = ", ".join(f"{key} string" for key in KEYS)
 HOURLY_SCHEMA = f"window_start timestamp_ntz, {KEYS_SCHEMA}, rows long, sum_loading double, max_loading double"
 
@@ -124,21 +117,30 @@ def hourly_stats_table(spark: SparkSession, store_path: str, open_hours: bool =
     return hours.select("window_start", *KEYS, "rows", r4(F.col("sum_loading") / F.col("rows")).alias("mean_loading"), "max_loading")
 
 
+def _registration_sink(registry: DataFrame, store_path: str):
+    """foreachBatch function that upserts the new screens of a batch, each with its earliest access so far."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One row per screen is left before the registry is looked up.
+        firsts = anti_join_new_keys(batch.groupBy(*KEYS).agg(F.min("access_time").alias("first_access")), registry)
+        if batch_id:
+            known = registered_table(batch.sparkSession, store_path).withColumnRenamed("first_access", "_known")
+            # LEAST skips the NULL of a screen seen for the first time.
+            firsts = firsts.join(known, KEYS, "left").select(*KEYS, F.least("first_access", "_known").alias("first_access"))
+        merge_into_store(firsts.withColumn("_part", F.lit(0)), store_path, KEYS, "_part")
+    return write
+
+
 def register_stream(stream: DataFrame, registry: DataFrame, store_path: str, checkpoint: str,
                     available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Append each new screen of the live log to a registry store, once per screen.
 
     New means no registry row equals it on chain_id, app_id and page_type; the
-    registry given at the start is joined as a static table.  The earliest
-    access of each new screen is kept in the state store and upserted by the
-    screen key, so a late row with an earlier time corrects it in place and a
-    replayed batch rewrites the same row.
+    registry given at the start is joined as a static table.  The store is all
+    that is kept between batches: new screens are upserted by the screen key
+    with the earliest access of any batch, so a late row with an earlier time
+    corrects it in place and a replayed batch rewrites the same rows.
     """
-    fresh = anti_join_new_keys(clean_log(stream), registry)
-    firsts = (fresh.groupBy(*KEYS).agg(F.min("access_time").alias("first_access"))
-              .withColumn("_part", F.lit(0)))
-    writer = (firsts.writeStream.outputMode("update")
-              .foreachBatch(_upsert_sink(store_path, KEYS, "_part"))
+    writer = (clean_log(stream).writeStream.foreachBatch(_registration_sink(registry, store_path))
               .option("checkpointLocation", checkpoint))
     return _start(writer, available_now, interval)
 

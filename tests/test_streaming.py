@@ -161,6 +161,19 @@ def test_registration_survives_a_batch_without_new_screens(spark, tmp_dir):
     assert register() == ["B"]
 
 
+def test_registration_keeps_the_earliest_access_without_state(spark, tmp_dir):
+    src, store, ck = (os.path.join(tmp_dir, n) for n in ("src", "store", "ck"))
+    registry = spark.createDataFrame([("c1", "A", None, "main")], "chain_id string, app_id string, page_name string, page_type string")
+    found = []
+    for i, rows in enumerate([[row("B", 9, 1.0, 10), row("A", 1, 1.0, 10)], [row("B", 3, 1.0, 11), row("C", 5, 1.0, 11)], [row("B", 7, 1.0, 12)]]):
+        land(spark, rows, src, f"b{i}")
+        run(log_streams.register_stream(log_streams.log_stream(spark, f"{src}/*"), registry, store, ck, available_now=True))
+        found.append(sorted((r.app_id, (r.first_access - T0) // dt.timedelta(minutes=1)) for r in log_streams.registered_table(spark, store).collect()))
+    assert found == [[("B", 9)], [("B", 3), ("C", 5)], [("B", 3), ("C", 5)]]
+    # A state store costs each batch one task and several files for every shuffle partition.
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_export_ingest_takes_a_backlog_of_small_files_in_one_batch(spark, tmp_dir):
     src, out, ck = (os.path.join(tmp_dir, name) for name in ("exports", "out", "ck"))
     os.mkdir(src)
