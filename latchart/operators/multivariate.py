@@ -74,6 +74,8 @@ EWMA_CHUNK = 8192
 #: A row counts for nothing once its share in the average has fallen this far, below double precision.
 FORGOTTEN = 1e-18
 SMALLEST_WEIGHT = 0.001
+#: About as many rows as one task sorts into chunks.
+TASK_ROWS = 500_000
 
 
 def memory_rows(weight: float) -> int:
@@ -139,14 +141,16 @@ def mewma_weights(df: DataFrame, keys: Sequence[str], x: str, y: str, order: Seq
     mom = materialize(pair_moments(df, keys, x, y, min_rows))
     regular = mom.where(~F.col("singular")).select(*keys, "mx", "my", "vx", "cxy", "det")
     dx, dy = F.col(x) - F.col("mx"), F.col(y) - F.col("my")
-    steps = join_series(df.select(*keys, *order), regular, keys).select(
-        *keys, *order, (dx / F.sqrt("vx")).alias("_u"), ((dy - F.col("cxy") / F.col("vx") * dx) / F.sqrt(F.col("det") / F.col("vx"))).alias("_v"))
-    rows = number_rows(steps, keys, order, bucket=hour_bucket(time_col), total=None).select(
-        *keys, "rn", time_col, F.col("_u").alias("u"), F.col("_v").alias("v"),
+    numbered = number_rows(df.select(*keys, *dict.fromkeys([*order, x, y])), keys, order, bucket=hour_bucket(time_col), total=None, series=regular)
+    rows = numbered.where("det is not null").select(
+        *keys, "rn", time_col, (dx / F.sqrt("vx")).alias("u"), ((dy - F.col("cxy") / F.col("vx") * dx) / F.sqrt(F.col("det") / F.col("vx"))).alias("v"),
         F.explode(F.sequence(F.floor((F.col("rn") - 1) / chunk), F.floor((F.col("rn") - 1 + memory) / chunk))).alias("chunk"))
     layout = T.StructType([*(df.schema[key] for key in keys), T.StructField("weight", T.DoubleType()), T.StructField("signals", T.LongType()),
                            T.StructField("first_signal_at", df.schema[time_col].dataType), T.StructField("max_t2", T.DoubleType())])
-    chunks = rows.groupBy(*keys, "chunk").applyInPandas(_chunk_signals(dict(thresholds), chunk, time_col), layout)
+    # A stated number of tasks keeps each one's share the same however long the log is.
+    total = mom.agg(F.sum("rows")).first()[0] or 0
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_ROWS))
+    chunks = rows.repartition(tasks, *keys, "chunk").groupBy(*keys, "chunk").applyInPandas(_chunk_signals(dict(thresholds), chunk, time_col), layout)
     found = chunks.groupBy(*keys, "weight").agg(
         F.sum("signals").alias("signals"), F.min("first_signal_at").alias("first_signal_at"), r4(F.max("max_t2")).alias("max_t2"))
     limits = F.explode(F.array(*(F.struct(F.lit(float(w)).alias("weight"), F.lit(float(h)).alias("h")) for w, h in thresholds.items())))

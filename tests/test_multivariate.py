@@ -7,8 +7,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from latchart.operators import multivariate
 from latchart.operators.multivariate import hotelling, mewma_weights
+from latchart.operators.subgroups import hour_bucket, number_rows
 
 KEYS = ["screen"]
 
@@ -57,6 +60,35 @@ def test_mewma_matches_sequential_recurrence(spark, chunk):
         assert found.max_t2 == pytest.approx(max(t2), abs=1e-4)
 
 
+def test_rows_of_one_series_are_numbered_in_many_tasks(spark):
+    start = dt.datetime(2026, 8, 1)
+    one = spark.createDataFrame([("a", start + dt.timedelta(minutes=7 * i), float(i)) for i in range(2000)], "screen string, access_time timestamp_ntz, l double")
+    series = spark.createDataFrame([("a", 5.0)], "screen string, m double")
+    numbered = number_rows(one, KEYS, ["access_time"], bucket=hour_bucket(), total=None, series=series)
+    found = numbered.withColumn("task", F.spark_partition_id())
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = found.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert [(r.rn, r.m) for r in sorted(rows, key=lambda r: r.l)] == [(i + 1, 5.0) for i in range(2000)]
+    assert len({r.task for r in rows}) > 1
+
+
+def test_mewma_uses_more_tasks_for_a_longer_log(spark, monkeypatch):
+    monkeypatch.setattr(multivariate, "TASK_ROWS", 20)
+    data = rows()
+    df = spark.createDataFrame(data, "screen string, access_time timestamp_ntz, l double, r double")
+    found = mewma_weights(df, KEYS, "l", "r", ["access_time", "l", "r"], {0.9: 10.5932}, chunk=10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert f"{len(data) // 20}), REPARTITION_BY_NUM" in plan
+    assert found.count() == 3
+
+
 def test_mewma_rejects_weights_without_a_bounded_memory(spark):
     df = spark.createDataFrame(rows(), "screen string, access_time timestamp_ntz, l double, r double")
     for weight in (0.0, 0.0005, 1.5):
