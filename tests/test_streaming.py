@@ -93,6 +93,23 @@ def test_subgroup_monitor_orders_rows_received_together_across_files(spark, tmp_
     assert [(r.seq, r.x) for r in log_streams.monitor_signals(spark, out).collect()] == [(1, 9.0)]
 
 
+def test_subgroup_monitor_continues_runs_over_batches_without_state(spark, tmp_dir):
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
+    standards = spark.createDataFrame([("c1", screen, "main", 3, 0.5, 2.0) for screen in "AB"],
+                                      "chain_id string, app_id string, page_type string, subgroup_size int, lcl double, ucl double")
+    # Screen B pauses for a batch right after a complete run; C has no standard.
+    files = [[row("A", i, 3.0, i) for i in range(4)] + [row("B", i, 1.0, i) for i in range(3)] + [row("C", 9, 9.0, 9)],
+             [row("A", i, 1.0, i) for i in range(10, 14)],
+             [row("B", i, 0.1 * (i - 19), i) for i in range(20, 23)] + [row("A", 22, 9.0, 22)]]
+    found = []
+    for i, rows in enumerate(files):
+        land(spark, rows, src, f"b{i}")
+        run(log_streams.subgroup_monitor_stream(log_streams.log_stream(spark, f"{src}/*"), standards, out, ck, available_now=True))
+        found.append(sorted((r.app_id, r.seq, r.x, (r.last_received - T0) // dt.timedelta(minutes=1)) for r in log_streams.monitor_signals(spark, out).collect()))
+    assert found == [[("A", 0, 3.0, 2)], [("A", 0, 3.0, 2)], [("A", 0, 3.0, 2), ("A", 2, 3.6667, 22), ("B", 1, 0.2, 22)]]
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
 def test_hours_are_emitted_once_when_closed_and_late_rows_set_aside(spark, tmp_dir):
     src, store, late, ck = (os.path.join(tmp_dir, n) for n in ("src", "store", "late", "ck"))
 
