merge_limits_store: compute neighbouring run dates from one pass over the log

Symptom: Merging the limits of several run dates read the whole log twice for each date, also where their windows share most rows.
Evidence: Over 4.4 million rows, three runs read 26.4 million rows, shuffled 729 MB and took 835 CPU seconds a GB.
Fix: A run date and the next one, at most a third of a window apart, share the numbering of the log, and only the two figures that limits need are kept of a subgroup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1101 -> 724 s, shuffle 6.27 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.39 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 612 -> 445 MB; at 6 GB of input CPU 5105 -> 3271 s, shuffle 35.23 -> 15.53 GB, spill 0.00 -> 0.00 GB, read 24.96 -> 8.32 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 640 -> 472 MB; with hot keys, at 1 GB of input CPU 1172 -> 760 s, shuffle 6.88 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 1.38 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 579 -> 445 MB.

@@ -65,15 +65,17 @@ def drop_missing(df: DataFrame) -> DataFrame:
 
 
 def slice_months(df: DataFrame, as_of, months: int, time_col: str = "access_time") -> DataFrame:
-    """Rows whose date of `time_col` lies in (as_of - months, as_of].
+    """Rows whose date of `time_col` lies in (as_of - months, as_of], for at least one run date if `as_of` is a list.
 
     The bounds become timestamp literals on the raw column, so a Parquet scan
     receives them as pushed filters and a date-partitioned archive is pruned.
     """
-    end = to_date(as_of)
-    lo = ts_literal(first_day(end, months))
-    hi = ts_literal(end + dt.timedelta(days=1))
-    return df.where((F.col(time_col) >= lo) & (F.col(time_col) < hi))
+    def inside(end: dt.date) -> Column:
+        lo = ts_literal(first_day(end, months))
+        hi = ts_literal(end + dt.timedelta(days=1))
+        return (F.col(time_col) >= lo) & (F.col(time_col) < hi)
+
+    return df.where(reduce(lambda a, b: a | b, map(inside, map(to_date, as_of if isinstance(as_of, list) else [as_of]))))
 
 
 def slice_until(df: DataFrame, last_day, time_col: str = "access_time") -> DataFrame:

@@ -114,18 +114,33 @@ def subgroup_stats(grouped: DataFrame, keys: Sequence[str], measure: str,
 
 def series_subgroups(clean: DataFrame, keys: Sequence[str], measure: str, n: int,
                      min_rows: int, time_col: str = "access_time",
-                     bucket: Column | None = None) -> DataFrame:
+                     bucket: Column | None = None,
+                     windows: Mapping[object, tuple[int, int]] | None = None) -> DataFrame:
     """Subgroup table of every series with at least `min_rows` rows.
 
     Series are ordered by `time_col`, then by the measure itself, which fixes
     the sequence of values even when times tie.  Columns: keys, group_idx,
     n_rows, X, sum_x, S, R, first_access, last_access, series_rows.
+
+    `windows` maps names to a first bucket and the one after the last.  Each
+    window then has series and subgroups of its own, with its name in the
+    column `window`, but all of them are cut from one numbering.
     """
     if bucket is None:
         bucket = hour_bucket(time_col)
+    edges = {f"_{side}{i}": edge for i, window in enumerate((windows or {}).values()) for side, edge in zip(("before", "until"), window, strict=True)}
     numbered = number_rows(clean.select(*keys, time_col, measure), keys,
-                           [time_col, measure], bucket=bucket)
+                           [time_col, measure], bucket=bucket, before_buckets=edges)
+    if windows:
+        places = [F.when((F.col("rn") > F.col(f"_before{i}")) & (F.col("rn") <= F.col(f"_until{i}")), F.struct(
+            F.lit(name).alias("window"), (F.col("rn") - F.col(f"_before{i}")).alias("rn"),
+            (F.col(f"_until{i}") - F.col(f"_before{i}")).alias("series_rows"))) for i, name in enumerate(windows)]
+        numbered = numbered.select(*keys, time_col, measure, F.inline(F.array_compact(F.array(*places))))
+        keys = ["window", *keys]
     grouped = assign_subgroups(numbered.where(F.col("series_rows") >= min_rows), n)
+    if windows:
+        # Adding up the subgroups of all windows in the tasks that sort the rows would take more memory there.
+        grouped = grouped.repartition(*keys, "group_idx")
     return subgroup_stats(grouped, keys, measure, time_col,
                           extra=[F.max("series_rows").alias("series_rows")])
 

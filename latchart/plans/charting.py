@@ -37,6 +37,7 @@ DAYS_AT_ONCE = 7
 #: Subgroups on one page of a chart; their JSON stays below a million characters.
 PAGE_POINTS = 5000
 MONTHS = 3
+EPOCH = dt.date(1970, 1, 1)
 #: Limit on T2 for each smoothing weight of a multivariate EWMA chart of two measures.
 MEWMA_THRESHOLDS = {0.1: 8.6336, 0.2: 9.6476, 0.3: 10.0830, 0.4: 10.3114, 0.5: 10.4405, 0.6: 10.5152, 0.7: 10.5581, 0.8: 10.5816, 0.9: 10.5932}
 
@@ -62,20 +63,28 @@ def log_subgroups(log: DataFrame, as_of, months: int = MONTHS, measure: str = "l
 
     Rows are numbered within (screen, `slice_minutes`) slices; shorter slices
     bound the task size when one screen receives tens of millions of rows an hour.
+    For a list of run dates the log is numbered once, and the column `window`
+    holds the run date of a subgroup.
     """
     clean = clean_log(slice_months(log, as_of, months))
+    windows = None
+    if isinstance(as_of, list):
+        slices = 1440 // slice_minutes
+        windows = {day: ((first_day(day, months) - EPOCH).days * slices, ((day - EPOCH).days + 1) * slices) for day in map(to_date, as_of)}
     return series_subgroups(clean, KEYS, measure, n, min_rows,
-                            bucket=hour_bucket("access_time", slice_minutes))
+                            bucket=hour_bucket("access_time", slice_minutes), windows=windows)
 
 
 def limits_rows(log: DataFrame, as_of, months: int = MONTHS, measure: str = "loading_time",
                 n: int = N, min_rows: int = MIN_ROWS, a3: float | None = None) -> DataFrame:
-    """The limits table for one run: trial ('D') and once-revised ('M') rows per screen."""
+    """The limits table for one run, or for a list of run dates: trial ('D') and once-revised ('M') rows per screen."""
     a3 = factors.xbar_s_factor(n) if a3 is None else a3
-    sub = materialize(log_subgroups(log, as_of, months, measure, n, min_rows))
-    stacked = charts.stack_phases(charts.xbar_phases(sub, KEYS, a3), KEYS)
+    run, keys = (F.col("window"), ["window", *KEYS]) if isinstance(as_of, list) else (F.lit(to_date(as_of)), KEYS)
+    # Limits need no other figure of a subgroup, so none is computed and stored.
+    sub = materialize(log_subgroups(log, as_of, months, measure, n, min_rows).select(*keys, "X", "S"))
+    stacked = charts.stack_phases(charts.xbar_phases(sub, keys, a3), keys)
     return stacked.select(
-        F.lit(to_date(as_of)).alias("aggr_dt"), *KEYS, "qcc_tp",
+        run.alias("aggr_dt"), *KEYS, "qcc_tp",
         F.lit("X").alias("use_tp"), "ucl", "cl", "lcl", F.lit(n).cast("int").alias("group_size"))
 
 
@@ -92,7 +101,7 @@ def limits_of_days(log: DataFrame, days: Sequence, months: int = MONTHS, n: int
         raise ValueError(f"give between 1 and {DAYS_AT_ONCE} run dates")
     starts = [first_day(day, months) for day in days]
     clean = clean_log(slice_until(log, days[-1]).where(F.col("access_time") >= ts_literal(min(starts))))
-    edges = {f"_{side}{i}": (edge - dt.date(1970, 1, 1)).days * 24
+    edges = {f"_{side}{i}": (edge - EPOCH).days * 24
              for i, (start, day) in enumerate(zip(starts, days, strict=True)) for side, edge in (("skip", start), ("last", day + dt.timedelta(days=1)))}
     rows = number_rows(clean.select(*KEYS, "access_time", "loading_time"), KEYS, ["access_time", "loading_time"],
                        bucket=hour_bucket("access_time"), total=None, before_buckets=edges)

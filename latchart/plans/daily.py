@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from latchart.operators.cleaning import clean_log, slice_until, to_date
+from latchart.operators.cleaning import clean_log, months_before, slice_until, to_date
 from latchart.plans.charting import DAYS_AT_ONCE, LIMITS_COLUMNS, LIMITS_SCHEMA, limits_of_days, limits_rows
 from latchart.plans.registry import register_new_screens
 from latchart.plans.statistics import loading_stats
@@ -126,10 +126,20 @@ def backfill_limits(log: DataFrame, first_day, last_day, output_path: str, progr
 
 def merge_limits(log: DataFrame, as_of_dates: Sequence, store_path: str,
                  months: int = 3) -> DataFrame:
-    """Upsert the limits of each run date into the keyed store, in order; returns the store."""
+    """Upsert the limits of each run date into the keyed store, in order; returns the store.
+
+    A run date and the next one are computed from one pass over the log when they
+    are at most a third of their window apart, so that they share most rows and a
+    task has few more to number.
+    """
     keys = ["aggr_dt", "chain_id", "app_id", "page_name", "page_type", "qcc_tp", "use_tp"]
-    for d in as_of_dates:
-        merge_into_store(limits_rows(log, d, months), store_path, keys)
+    days, limits = [to_date(d) for d in as_of_dates], {}
+    for i, day in enumerate(days):
+        if day not in limits:
+            near = sorted({d for d in days[i:i + 2] if months_before(max(d, day), months // 3) <= min(d, day)})
+            rows = checkpointed(limits_rows(log, near, months))
+            limits |= {d: rows.where(F.col("aggr_dt") == F.lit(d)) for d in near}
+        merge_into_store(limits[day], store_path, keys)
     return log.sparkSession.read.schema(LIMITS_SCHEMA).parquet(store_path).select(*LIMITS_COLUMNS)
 
 

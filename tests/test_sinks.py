@@ -93,3 +93,18 @@ def test_backfill_numbers_the_log_once_for_a_week(spark, tmp_dir, monkeypatch):
     assert len(numbered) == 1
     assert {tuple(r) for r in found} == {tuple(r) for day in days for r in charting.limits_rows(log, day, 1).collect()}
     assert len({r.cl for r in found}) > 7
+
+
+def test_neighbouring_runs_are_merged_from_one_numbering(spark, tmp_dir, monkeypatch):
+    numbered = []
+    for module in (charting, subgroups):
+        monkeypatch.setattr(module, "number_rows", lambda *args, number=module.number_rows, **options: numbered.append(1) or number(*args, **options))
+    # The windows start and end inside subgroups, and APP2 has enough rows in the later one only.
+    values = [round(1 + i * 37 % 101 / 100, 3) for i in range(1500)]
+    log = frame(spark, [(row[0] + i * dt.timedelta(minutes=130), *row[1:]) for i, row in enumerate(log_rows(values, start=dt.datetime(2026, 5, 20)))]
+                + log_rows(GOLDEN, ("c1", "APP2", "home", "main"), dt.datetime(2026, 8, 31, 23)) + log_rows([float("nan")]) + log_rows([1.0], ("c1", None, "home", "main")))
+    days = ["2026-08-31", "2026-09-30", "2026-09-30", "2026-06-30"]
+    found = [tuple(r) for r in daily.merge_limits(log, days, os.path.join(tmp_dir, "store")).collect()]
+    assert len(numbered) == 2
+    expected = {tuple(r) for day in days for r in charting.limits_rows(log, day).collect()}
+    assert set(found) == expected and len(found) == len(expected) == 8
