@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latchart.operators.cleaning import clean_log, months_before, to_date
+from latchart.operators.cleaning import clean_log, first_day, months_before, to_date
 from latchart.plans.charting import DAYS_AT_ONCE, LIMITS_COLUMNS, LIMITS_SCHEMA, MONTHS, limits_of_days
 from latchart.plans.daily import ARCHIVE_SCHEMA
 from latchart.schema import KEYS, PAGE_LOAD_COLUMNS
@@ -76,7 +76,9 @@ def refresh_limits(log: DataFrame, received_on, archive_path: str, limits_path:
     new = spark.createDataFrame([], LIMITS_SCHEMA)
     for i in range(0, len(runs), DAYS_AT_ONCE):
         some = runs[i:i + DAYS_AT_ONCE]
-        rows = checkpointed(limits_of_days(archive, some, months))
+        # Named by its partitions, a window is read without opening the rest of the archive.
+        window = archive.where(F.col("log_date").between(F.lit(first_day(some[0], months)), F.lit(some[-1])))
+        rows = checkpointed(limits_of_days(window, some, months))
         write_partitions(rows, limits_path, "aggr_dt", some)
         new = new.union(rows.select(*LIMITS_COLUMNS))
     same = reduce(lambda a, b: a & b, (F.col(x).eqNullSafe(F.col(f"old_{x}")) for x in limits), F.coalesce("stored", F.lit(False)))

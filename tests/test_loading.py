@@ -97,6 +97,23 @@ def test_a_refresh_numbers_the_archive_once_for_all_run_dates(spark, tmp_dir, mo
     assert len(numbered) == 1
 
 
+def test_a_refresh_opens_only_the_archive_days_of_its_windows(spark, tmp_dir):
+    archive, limits = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "limits")
+    # Two of the windows begin inside the series; the first starts on 8 May.
+    values = [1.0 + i % 7 / 10 for i in range(500)]
+    rows = frame(spark, log_rows(values[:200], start=dt.datetime(2026, 5, 8)) + log_rows(values[200:], start=dt.datetime(2026, 5, 9, 22))).withColumn("received_at", F.col("access_time"))
+    late = frame(spark, log_rows([9.0], start=dt.datetime(2026, 8, 7))).withColumn("received_at", F.lit("2026-08-10 05:00:00").cast("timestamp_ntz"))
+    daily.archive_rows(rows, archive)
+    daily.store_control_limits(rows, [dt.date(2026, 8, day) for day in (7, 8, 9)], limits)
+    # Days around the windows, made up for the test, that cannot be read.
+    for day in ("2026-05-07", "2026-08-10"):
+        write(f"{archive}/log_date={day}", "part-0.parquet", ["no Parquet file"])
+    changed = loading.refresh_limits(rows.union(late), "2026-08-10", archive, limits).collect()
+    assert {r.aggr_dt.day for r in changed} == {7, 8, 9}
+    expected = {tuple(x) for day in (7, 8, 9) for x in charting.limits_rows(rows.union(late), dt.date(2026, 8, day)).collect()}
+    assert {tuple(x) for x in spark.read.schema(daily.LIMITS_SCHEMA).parquet(limits).select(*daily.LIMITS_COLUMNS).collect()} == expected
+
+
 def test_a_named_partition_without_rows_is_emptied(spark, tmp_dir):
     path = os.path.join(tmp_dir, "table")
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "v int, k string")
