@@ -16,6 +16,12 @@ def _files(spark: SparkSession, folder: str) -> set[str]:
     return {x.getPath().getName() for x in fs.listStatus(path)} if fs.exists(path) else set()
 
 
+def partitions_from(spark: SparkSession, path: str, partition_col: str, first: object) -> list[str]:
+    """Folders of the partitions `first` and later, for a read that lists no files of earlier ones."""
+    names = (name for name in _files(spark, path) if name.startswith(f"{partition_col}="))
+    return sorted(f"{path}/{name}" for name in names if name >= f"{partition_col}={first}")
+
+
 def write_partitions(df: DataFrame, path: str, partition_col: str, values: Iterable[object] = ()) -> None:
     """Replace the partitions of `path` present in `df`; other partitions stay as they are.
 

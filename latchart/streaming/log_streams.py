@@ -14,7 +14,7 @@ from latchart.operators.registry import MATCH_KEYS, anti_join_new_keys
 from latchart.operators.subgroups import hour_bucket, number_rows
 from latchart.schema import KEYS, LOG_COLUMNS, PAGE_LOAD_COLUMNS, PAGE_LOAD_SCHEMA, TIME_MEASURES
 from latchart.session import materialize
-from latchart.sinks.files import merge_into_store
+from latchart.sinks.files import merge_into_store, partitions_from
 
 
 def log_stream(spark: SparkSession, source_path: str, files_per_batch: int = 1) -> DataFrame:
@@ -167,7 +167,7 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
     NULL, NaN to NaN, as Spark groups them).  The log arrives in received_at
     order, so a batch only has to look at rows kept within the horizon before
     its first arrival.  They are read back from `out_path`, which is partitioned
-    by day of arrival: nothing older is opened, and no state grows.  Kept rows
+    by day of arrival: nothing older is listed or opened, and no state grows.  Kept rows
     carry two 64-bit hashes of their access, and the look-back reads just these.
     A replayed batch ignores its own earlier rows and rewrites them.
     """
@@ -179,11 +179,13 @@ def dedup_stream(stream: DataFrame, out_path: str, checkpoint: str, horizon_hour
         spark = batch.sparkSession
         # Dealt by the hashes once, rows are already in place for the grouping and for the join.
         rows = batch.select("*", *access).repartition(*hashes).groupBy(*hashes, *LOG_COLUMNS).agg(F.array_sort(F.collect_set("received_at")).alias("_arrivals"))
-        first = batch.agg(F.min("received_at")).first()[0]
-        if batch_id and first:
-            since = first - dt.timedelta(hours=horizon_hours)
-            kept = spark.read.schema(layout).parquet(out_path).where(
-                (F.col("_day") >= F.lit(since.date())) & (F.col("_batch") != batch_id) & (F.col("received_at") >= F.lit(since).cast("timestamp_ntz")))
+        # The first batch has nothing to look back at.
+        first = batch.agg(F.min("received_at")).first()[0] if batch_id else None
+        since = first and first - dt.timedelta(hours=horizon_hours)
+        days = partitions_from(spark, out_path, "_day", since.date()) if since else []
+        if days:
+            kept = spark.read.schema(layout).option("basePath", out_path).parquet(*days).where(
+                (F.col("_batch") != batch_id) & (F.col("received_at") >= F.lit(since).cast("timestamp_ntz")))
             rows = rows.join(kept.groupBy(*hashes).agg(F.max("received_at").alias("_last")), hashes, "left")
         else:
             rows = rows.withColumn("_last", F.lit(None).cast("timestamp_ntz"))

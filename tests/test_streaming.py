@@ -59,6 +59,20 @@ def test_archive_and_dedup_survive_a_restart(spark, tmp_dir):
     ]
 
 
+def test_dedup_lists_only_the_days_within_its_horizon(spark, tmp_dir, monkeypatch):
+    src, out, ck = (os.path.join(tmp_dir, n) for n in ("src", "out", "ck"))
+    listed = []
+    monkeypatch.setattr(log_streams, "partitions_from", lambda *args, find=log_streams.partitions_from: listed.append(find(*args)) or listed[-1])
+    day = 60 * 24
+    # After a pause longer than the horizon, no day is left to look back at.
+    for i, arrivals in enumerate([[0, day, 3 * day], [4 * day, 5 * day], [9 * day]]):
+        land(spark, [row("A", 0, 1.0, at) for at in arrivals], src, f"b{i}")
+        run(log_streams.dedup_stream(log_streams.log_stream(spark, f"{src}/*"), out, ck, available_now=True))
+    assert [[os.path.basename(folder) for folder in folders] for folders in listed] == [["_day=2026-08-04"], []]
+    kept = sorted(r.received_at for r in log_streams.deduplicated_table(spark, out).collect())
+    assert kept == [T0 + dt.timedelta(days=n) for n in (0, 3, 9)]
+
+
 def test_subgroup_monitor_judges_complete_runs_only(spark, tmp_dir):
     src = os.path.join(tmp_dir, "src")
     values = [1.0, 1.0, 5.0, 5.0, 1.0, 9.0, 9.0]
